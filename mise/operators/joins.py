@@ -1,0 +1,22 @@
+"""Joins against small dimension tables.
+
+A side is broadcast only after its row count has been measured and found below a
+bound; above it the join stays a shuffle join (adaptive execution then handles
+skewed keys by splitting hot partitions).  Measuring costs one small job on the
+small side, which is persisted so the join does not recompute it.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
