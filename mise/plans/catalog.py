@@ -16,6 +16,7 @@ from mise.functions.counts import parse_likes, parse_views
 from mise.functions.text import int_id
 from mise.operators.ranking import top_k
 from mise.session import output_dir
+from mise.sources.store import checkpointed
 from mise.sources.tables import read_table
 
 
@@ -71,14 +72,18 @@ def catalog_tables(docs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_catalog(docs: DataFrame, target: str) -> dict[str, str]:
-    """Write the serving tables as Parquet folders under ``target`` (overwriting)."""
-    paths = {}
+def write_catalog(docs: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Write the serving tables as Parquet folders under ``target`` (overwriting).
+
+    Returns the tables as written (materialised in the checkpoint folder, so a
+    later rewrite of ``target`` does not disturb them).
+    """
+    written = {}
     for name, df in catalog_tables(docs).items():
-        path = f"{target}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+        table = checkpointed(df)
+        table.write.mode("overwrite").parquet(f"{target}/{name}")
+        written[name] = table
+    return written
 
 
 def top_popular(facts: DataFrame, n: int = 100) -> DataFrame:
@@ -98,8 +103,7 @@ def recipe_popularity_job(spark: SparkSession, root: str) -> DataFrame:
 def build_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the four serving tables and return the recipe-ingredient table as written."""
     docs = read_table(spark, root, "recipe_docs")
-    paths = write_catalog(docs, output_dir(spark, root, "catalog"))
-    return spark.read.parquet(paths["recipe_ingredient"])
+    return write_catalog(docs, output_dir(spark, root, "catalog"))["recipe_ingredient"]
 
 
 def top_popular_recipes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -58,8 +58,9 @@ def train_all(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    out = checkpointed(out)
     out.write.mode("overwrite").parquet(f"{base}/vectors")
-    return spark.read.parquet(f"{base}/vectors")
+    return out
 
 
 def saved_vectors(spark: SparkSession, root: str, corpus: str) -> DataFrame:

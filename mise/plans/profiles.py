@@ -75,7 +75,7 @@ def upsert_profiles(spark: SparkSession, decoded: DataFrame, target: str) -> Dat
         merged = merged.unionByName(spark.read.parquet(target))
     result = checkpointed(latest_profiles(merged))
     result.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return result
 
 
 def ingest_profiles_job(spark: SparkSession, root: str) -> DataFrame:
