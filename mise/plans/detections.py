@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mise.functions.text import trim_ws
 from mise.operators.joins import broadcast_if_small
 from mise.operators.ranking import latest_by
 from mise.plans.chat import distinct_events
@@ -29,14 +30,15 @@ LABEL_NAMES = [("Carrot", "紅蘿蔔"), ("Tomato", "番茄"), ("Cucumber", "黃
 def parse(logs: DataFrame) -> DataFrame:
     """(image_id, run_at, position, label, confidence) for each detection line."""
     after = F.regexp_extract(F.col("output"), AFTER_MARKER, 1)
-    lines = F.filter(F.split(after, r"\r?\n"), lambda ln: ln.rlike(DETECTION_LINE))
+    lines = F.filter(F.split(after, r"\r?\n"), lambda ln: ln.rlike(DETECTION_LINE) & (
+        trim_ws(F.regexp_extract(ln, DETECTION_LINE, 1)) != "") & F.regexp_extract(
+        ln, DETECTION_LINE, 2).try_cast("int").isNotNull())
     return (
         logs.where(F.col("output").contains(MARKER))
         .select("image_id", "run_at", F.posexplode(lines).alias("pos", "line"))
         .select("image_id", "run_at", (F.col("pos") + 1).cast("int").alias("position"),
-                F.trim(F.regexp_extract("line", DETECTION_LINE, 1)).alias("label"),
+                trim_ws(F.regexp_extract("line", DETECTION_LINE, 1)).alias("label"),
                 F.regexp_extract("line", DETECTION_LINE, 2).try_cast("int").alias("confidence"))
-        .where(F.col("confidence").isNotNull() & (F.col("label") != ""))
     )
 
 

@@ -30,7 +30,7 @@ def _utc_time(c: Column) -> Column:
     """A real UTC time from 'YYYY-MM-DD HH:MM:SS' (or with 'T' and optional 'Z'), else null."""
     core = F.regexp_replace(c, "Z$", "")
     part = [F.regexp_extract(core, DATE_TIME, i).cast("int") for i in range(1, 7)]
-    return F.when(c.rlike(DATE_TIME_SHAPE),
+    return F.when(c.rlike(DATE_TIME_SHAPE) & (part[5] < 60),
                   F.try_make_timestamp(*part[:5], part[5].cast("decimal(8,6)"), F.lit("UTC")))
 
 

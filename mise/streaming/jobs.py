@@ -31,6 +31,8 @@ from mise.sources.store import checkpointed
 from mise.sources.tables import SCHEMAS
 
 TOPIC_COLUMNS = ["event_id", "key", "value", "event_time"]
+# Message timestamps keep microseconds (the JSON default keeps milliseconds).
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 # Sources --------------------------------------------------------------------------
@@ -70,6 +72,8 @@ def to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
              partition_by: list[str] | None = None) -> None:
     """Append a stream to a file sink (exactly once through the sink's commit log)."""
     w = df.writeStream.format(fmt).outputMode("append").option("path", path)
+    if fmt == "json":
+        w = w.option("timestampFormat", JSON_TIME)
     if partition_by:
         w = w.partitionBy(*partition_by)
     run(w, checkpoint)

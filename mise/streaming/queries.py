@@ -13,7 +13,15 @@ from mise.plans.matching import MATCH_COLUMNS
 from mise.session import output_dir
 from mise.sources.tables import SCHEMAS, read_table, table_path
 from mise.streaming import jobs
-from mise.streaming.jobs import TOPIC_COLUMNS
+from mise.streaming.jobs import JSON_TIME, TOPIC_COLUMNS
+
+TOPIC_SCHEMA = "event_id bigint, key string, value string, event_time timestamp"
+
+
+def read_topic(spark: SparkSession, path: str) -> DataFrame:
+    """Messages of a topic folder written by the publishers."""
+    return (spark.read.schema(TOPIC_SCHEMA).option("timestampFormat", JSON_TIME).json(path)
+            .select(*TOPIC_COLUMNS))
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -30,17 +38,13 @@ def publish_searches_job(spark: SparkSession, root: str) -> DataFrame:
     base = output_dir(spark, root, "streams", "search_topic")
     jobs.publish_searches(_events(spark, root), read_table(spark, root, "ingredient_codes"),
                           f"{base}/data", f"{base}/checkpoint")
-    return spark.read.schema(
-        "event_id bigint, key string, value string, event_time timestamp").json(
-        f"{base}/data").select(*TOPIC_COLUMNS)
+    return read_topic(spark, f"{base}/data")
 
 
 def publish_feedback_job(spark: SparkSession, root: str) -> DataFrame:
     base = output_dir(spark, root, "streams", "feedback_topic")
     jobs.publish_feedback(_events(spark, root), f"{base}/data", f"{base}/checkpoint")
-    return spark.read.schema(
-        "event_id bigint, key string, value string, event_time timestamp").json(
-        f"{base}/data").select(*TOPIC_COLUMNS)
+    return read_topic(spark, f"{base}/data")
 
 
 def ingest_feedback_ratings_job(spark: SparkSession, root: str) -> DataFrame:
