@@ -12,6 +12,7 @@ words is ever materialised as a row.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -28,18 +29,32 @@ from mise.sources.tables import read_table
 
 DIM, WINDOW, MIN_COUNT, EPOCHS, SEED = 20, 3, 10, 100, 1
 NEIGHBOURS = 10
+# Corpus tokens per training partition; larger corpora train on more partitions.
+TOKENS_PER_PARTITION = 500_000
+MAX_PARTITIONS = 64
 MAX_VOCABULARY = 2_000_000
 NEIGHBOUR_SCHEMA = "word string, rank int, neighbor string, similarity double"
 
 
-def word2vec() -> Word2Vec:
+def word2vec(partitions: int = 1) -> Word2Vec:
     return Word2Vec(vectorSize=DIM, windowSize=WINDOW, minCount=MIN_COUNT, maxIter=EPOCHS,
-                    seed=SEED, inputCol="tokens", outputCol="vector")
+                    seed=SEED, numPartitions=partitions, inputCol="tokens", outputCol="vector")
+
+
+def training_partitions(sentences: DataFrame) -> int:
+    """Partitions for one fit: one per ``TOKENS_PER_PARTITION`` tokens (at least one).
+
+    Word2Vec trains partitions independently and averages them each epoch, so
+    small corpora stay on one partition (best accuracy) while large ones spread
+    out.  The count depends only on the corpus, so reruns reproduce the vectors.
+    """
+    tokens = sentences.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    return int(min(MAX_PARTITIONS, 1 + tokens // TOKENS_PER_PARTITION))
 
 
 def train_corpus(sentences: DataFrame, model_path: str) -> DataFrame:
     """Fit, save (overwriting) and return (word, count, vector) for one corpus."""
-    model = word2vec().fit(sentences.select("tokens"))
+    model = word2vec(training_partitions(sentences)).fit(sentences.select("tokens"))
     model.write().overwrite().save(model_path)
     counts = (sentences.select(F.explode("tokens").alias("word"))
               .groupBy("word").agg(F.count("*").alias("count")))
@@ -49,12 +64,16 @@ def train_corpus(sentences: DataFrame, model_path: str) -> DataFrame:
 
 
 def train_all(spark: SparkSession, root: str) -> DataFrame:
+    """Train one model per corpus, the three fits running as concurrent Spark jobs."""
     sentences = checkpointed(written_corpora(spark, root))
     base = output_dir(spark, root, "word2vec")
-    parts = []
-    for name in CORPORA:
-        vec = train_corpus(sentences.where(F.col("corpus") == name), f"{base}/{name}")
-        parts.append(vec.select(F.lit(name).alias("corpus"), "word", "count", "vector"))
+
+    def one(name: str) -> DataFrame:
+        vec = checkpointed(train_corpus(sentences.where(F.col("corpus") == name), f"{base}/{name}"))
+        return vec.select(F.lit(name).alias("corpus"), "word", "count", "vector")
+
+    with ThreadPoolExecutor(max_workers=len(CORPORA)) as pool:
+        parts = list(pool.map(one, CORPORA))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
