@@ -8,6 +8,8 @@ and the reported cost is the sum of squared distances to the nearest centre.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +34,19 @@ def fit(vectors: DataFrame, k: int, seed: int = SEED) -> KMeansModel:
                   predictionCol="cluster").fit(vectors)
 
 
-def sweep(vectors: DataFrame, ks=KS, seed: int = SEED) -> list[tuple[int, float]]:
-    return [(k, float(fit(vectors, k, seed).summary.trainingCost)) for k in ks]
+def sweep(vectors: DataFrame, ks=KS, seed: int = SEED, parallel: int = 4) -> list[tuple[int, float]]:
+    """(k, sse) per k; the fits are independent, so they run as concurrent Spark jobs."""
+    def one(k: int) -> tuple[int, float]:
+        return k, float(fit(vectors, k, seed).summary.trainingCost)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(one, ks))
 
 
 def _sample_vectors(spark: SparkSession, root: str) -> DataFrame:
     table = description_keywords(spark, root)
     sample = sample_exact(table.where(F.size("keywords") > 0).select("recipe_id", "keywords"))
-    return checkpointed(keyword_vectors(checkpointed(sample)))
+    return checkpointed(keyword_vectors(checkpointed(sample))).persist()
 
 
 # Jobs ---------------------------------------------------------------------------

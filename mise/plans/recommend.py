@@ -27,7 +27,7 @@ K = 5
 def als(seed: int = SEED) -> ALS:
     return ALS(rank=RANK, maxIter=ITERATIONS, regParam=REG, seed=seed,
                userCol="user_index", itemCol="recipe_id", ratingCol="rating",
-               coldStartStrategy="drop", implicitPrefs=False, checkpointInterval=5)
+               coldStartStrategy="drop", implicitPrefs=False)
 
 
 def append_day(history_path: str, day_rows: DataFrame) -> None:
