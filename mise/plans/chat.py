@@ -30,8 +30,12 @@ RECIPE_LINK = "https://recipes-a.example/recipes/"
 
 
 def distinct_events(events: DataFrame, kind: str) -> DataFrame:
-    """Events of one kind, one row per ``event_id`` (redelivered copies are identical)."""
-    return events.where(F.col("kind") == kind).dropDuplicates(["event_id"])
+    """Events of one kind, one row per ``event_id``.
+
+    Redelivered copies are identical rows, so ``distinct`` removes them with a
+    hash aggregate that combines copies map-side before the shuffle.
+    """
+    return events.where(F.col("kind") == kind).distinct()
 
 
 def theme_names(spark: SparkSession) -> DataFrame:
