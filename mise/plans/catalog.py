@@ -68,7 +68,7 @@ def catalog_tables(docs: DataFrame) -> dict[str, DataFrame]:
         "recipe_score": facts.select("recipe_id", "total"),
         "recipe_subcategory": with_recipe_key(docs)
         .select(F.col("rid").alias("recipe_id"), "subcategory_id").distinct(),
-        "recipe_image": facts.select("recipe_id", F.col("img_url").alias("image_url")),
+        "recipe_image": facts.select("recipe_id", "img_url"),
     }
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from mise.operators.ranking import top_k
 from mise.operators.segment import remove_words
-from mise.plans.corpora import (Lexicon, canonical_recipes, clean_lexicon, load_lexicon,
-                                segmented_descriptions)
+from mise.plans.corpora import (CORPORA, Lexicon, canonical_recipes, clean_lexicon, corpus,
+                                load_lexicon, segmented_descriptions)
 from mise.session import output_dir
 from mise.sources.tables import read_table
 
@@ -134,6 +134,34 @@ def mine_stop_words_job(spark: SparkSession, root: str) -> DataFrame:
     return flagged.groupBy("word").agg((~F.max("stop")).alias("mined"))
 
 
+def corpus_statistics(corpora: DataFrame) -> DataFrame:
+    """(corpus, documents, vocabulary, tokens) over (corpus, recipe_id, tokens) rows.
+
+    The distinct count runs as an aggregation on (corpus, token) first, so it is
+    spread over the vocabulary rather than over the four corpus names.
+    """
+    sizes = corpora.groupBy("corpus").agg(F.count("*").alias("documents"),
+                                          F.coalesce(F.sum(F.size("tokens")), F.lit(0))
+                                          .cast("bigint").alias("tokens"))
+    vocab = (corpora.select("corpus", F.explode("tokens").alias("token")).distinct()
+             .groupBy("corpus").agg(F.count("*").alias("vocabulary")))
+    return sizes.join(vocab, "corpus", "left").select(
+        "corpus", "documents", F.coalesce("vocabulary", F.lit(0)).cast("bigint").alias("vocabulary"),
+        "tokens")
+
+
+def corpus_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    recipes, lex = _docs(spark, root)
+    parts = [corpus(name, recipes, lex).select(F.lit(name).alias("corpus"), "recipe_id", "tokens")
+             for name in CORPORA]
+    parts.append(keyword_tokens(recipes, lex).select(
+        F.lit("keywords").alias("corpus"), "recipe_id", F.col("terms").alias("tokens")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return corpus_statistics(rows)
+
+
 def sample_recipes_exact_job(spark: SparkSession, root: str) -> DataFrame:
     table = description_keywords(spark, root)
     return sample_exact(table.where(F.size("keywords") > 0).select("recipe_id", "keywords"))
