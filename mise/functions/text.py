@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 FULL_WIDTH = "".join(chr(0xFF01 + i) for i in range(94)) + "　"
 HALF_WIDTH = "".join(chr(0x21 + i) for i in range(94)) + " "
 
-# Unicode white space at either end (Java's \s with UNICODE_CHARACTER_CLASS
-# covers tabs, new lines, U+3000 and the other space separators).
-EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tabs and line breaks, space,
+# U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 ANY_SPACE = r"(?U)\s+"
 # A character that is not a Unicode letter, number or underscore.
 NON_WORD = r"[^\p{L}\p{N}_]"
@@ -32,8 +33,11 @@ STEP_NUMBER = r"^[0-9. ]+"
 
 
 def trim_ws(c: Column) -> Column:
-    """Trim Unicode white space (spaces, tabs, new lines, U+3000) from both ends."""
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    """Trim Unicode white space (spaces, tabs, new lines, U+3000) from both ends.
+
+    ``btrim`` with an explicit character set avoids running a regular expression.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def strip_newlines(c: Column) -> Column:

@@ -20,16 +20,19 @@ from mise.session import output_dir
 from mise.sources.tables import read_table
 
 INT32_MAX = 2**31 - 1
-DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?: |T)(\d{2}):(\d{2}):(\d{2})$"
 DATE_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)$"
 DAY = r"^(\d{4})-(\d{2})-(\d{2})$"
 RATING_COLUMNS = ["user_id", "recipe_id", "rating", "rated_at", "log_day"]
 
 
 def _utc_time(c: Column) -> Column:
-    """A real UTC time from 'YYYY-MM-DD HH:MM:SS' (or with 'T' and optional 'Z'), else null."""
-    core = F.regexp_replace(c, "Z$", "")
-    part = [F.regexp_extract(core, DATE_TIME, i).cast("int") for i in range(1, 7)]
+    """A real UTC time from 'YYYY-MM-DD HH:MM:SS' (or with 'T' and optional 'Z'), else null.
+
+    Once the shape matches, the fields sit at fixed positions and are read with
+    ``substring``; ``try_make_timestamp`` rejects impossible dates and times.
+    """
+    part = [F.substring(c, pos, size).cast("int")
+            for pos, size in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(c.rlike(DATE_TIME_SHAPE) & (part[5] < 60),
                   F.try_make_timestamp(*part[:5], part[5].cast("decimal(8,6)"), F.lit("UTC")))
 

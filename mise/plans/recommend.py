@@ -10,6 +10,8 @@ directly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +19,28 @@ from pyspark.sql import functions as F
 from mise.plans.chat import distinct_events
 from mise.plans.ratings import RATING_COLUMNS, latest, previous_day, read_rating_logs, user_index
 from mise.session import output_dir
-from mise.sources.store import table_exists
+from mise.sources.store import checkpointed, table_exists
 from mise.sources.tables import read_table
 
 RANK, ITERATIONS, REG, SEED = 10, 20, 0.1, 42
 K = 5
 
 
-def als(seed: int = SEED) -> ALS:
+# Ratings per ALS block: small inputs train in few blocks (few tasks per
+# iteration), large ones spread over up to twice the cluster's parallelism.
+RATINGS_PER_BLOCK = 200_000
+
+
+def als(blocks: int = 10, seed: int = SEED) -> ALS:
     return ALS(rank=RANK, maxIter=ITERATIONS, regParam=REG, seed=seed,
                userCol="user_index", itemCol="recipe_id", ratingCol="rating",
-               coldStartStrategy="drop", implicitPrefs=False)
+               coldStartStrategy="drop", implicitPrefs=False,
+               numUserBlocks=blocks, numItemBlocks=blocks)
+
+
+def block_count(spark, n_ratings: int) -> int:
+    cap = max(1, 2 * spark.sparkContext.defaultParallelism)
+    return int(max(1, min(cap, math.ceil(n_ratings / RATINGS_PER_BLOCK))))
 
 
 def append_day(history_path: str, day_rows: DataFrame) -> None:
@@ -39,9 +52,9 @@ def append_day(history_path: str, day_rows: DataFrame) -> None:
 
 def train(ratings_latest: DataFrame, index: DataFrame, model_path: str, index_path: str):
     """Fit ALS on the latest ratings; save model and user index (overwriting)."""
-    data = ratings_latest.join(index, "user_id").select(
-        "user_id", "user_index", "recipe_id", F.col("rating").cast("float").alias("rating"))
-    model = als().fit(data)
+    data = checkpointed(ratings_latest.join(index, "user_id").select(
+        "user_id", "user_index", "recipe_id", F.col("rating").cast("float").alias("rating")))
+    model = als(block_count(data.sparkSession, data.count())).fit(data)
     model.write().overwrite().save(model_path)
     index.write.mode("overwrite").parquet(index_path)
     return model, data
