@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mise.operators.joins import broadcast_if_small
 from mise.operators.ranking import top_k
 from mise.operators.segment import remove_words
 from mise.plans.corpora import (CORPORA, Lexicon, canonical_recipes, clean_lexicon, corpus,
@@ -52,7 +53,9 @@ def tfidf(docs: DataFrame) -> DataFrame:
     """
     n_docs = docs.agg(F.count("*")).scalar()
     tf = term_frequencies(docs)
-    df_ = term_counts(tf).select("term", "doc_count")
+    # One row per vocabulary term: broadcast when its size allows, so the (recipe,
+    # term) rows are never shuffled by term (a common term would load one task).
+    df_ = broadcast_if_small(term_counts(tf).select("term", "doc_count"))
     raw = tf.join(df_, "term").withColumn(
         "raw", F.col("tf") * (F.log((1 + n_docs) / (1 + F.col("doc_count"))) + 1))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("recipe_id")))
