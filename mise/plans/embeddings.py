@@ -30,7 +30,7 @@ from mise.sources.tables import read_table
 DIM, WINDOW, MIN_COUNT, EPOCHS, SEED = 20, 3, 10, 100, 1
 NEIGHBOURS = 10
 # Corpus tokens per training partition; larger corpora train on more partitions.
-TOKENS_PER_PARTITION = 100_000
+TOKENS_PER_PARTITION = 30_000
 MAX_PARTITIONS = 64
 MAX_VOCABULARY = 2_000_000
 NEIGHBOUR_SCHEMA = "word string, rank int, neighbor string, similarity double"
