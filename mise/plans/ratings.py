@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from mise.functions.text import trim_ws
 from mise.operators.indexing import dense_positions
-from mise.operators.ranking import latest_by
 from mise.session import output_dir
 from mise.sources.tables import read_table
 
@@ -71,9 +70,18 @@ def previous_day(ratings: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 
 def latest(ratings: DataFrame) -> DataFrame:
-    """Newest rating per (user, recipe); on equal times the higher rating."""
-    return latest_by(ratings.select("user_id", "recipe_id", "rating", "rated_at"),
-                     ["user_id", "recipe_id"], ["rated_at", "rating"])
+    """Newest rating per (user, recipe); on equal times the higher rating.
+
+    (time, rating) is packed into one long, ``micros * 8 + rating`` (ratings are
+    1..5), whose maximum is the wanted row; a plain ``max`` is a hash aggregate
+    that combines map-side, so a user or recipe with very many ratings is reduced
+    before the shuffle.
+    """
+    packed = F.unix_micros("rated_at") * 8 + F.col("rating")
+    best = ratings.groupBy("user_id", "recipe_id").agg(F.max(packed).alias("_p"))
+    rating = F.pmod("_p", F.lit(8))
+    return best.select("user_id", "recipe_id", rating.cast("int").alias("rating"),
+                       F.timestamp_micros(((F.col("_p") - rating) / 8).cast("bigint")).alias("rated_at"))
 
 
 def user_index(latest_ratings: DataFrame) -> DataFrame:
