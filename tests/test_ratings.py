@@ -72,3 +72,17 @@ def test_feedback_payloads(spark):
     assert sorted((r.event_id, r.recipe_id, r.rating) for r in good.collect()) == [
         (1, 123, 5), (2, 123, 1)]
     assert sorted(r.event_id for r in bad.collect()) == [3, 4, 5, 6, 7, 8, 9]
+
+
+def test_unpivot_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from mise.plans.ratings import unpivot_matrix
+
+    long = spark.createDataFrame([("u1", 10, 5), ("u1", 11, 1), ("u2", 11, 4)],
+                                 "user_id string, recipe_id int, rating int")
+    wide = (long.withColumn("recipe_id", F.col("recipe_id").cast("string"))
+            .groupBy("user_id").pivot("recipe_id", ["10", "11", "12"]).agg(F.first("rating"))
+            .na.fill(0))
+    got = sorted(tuple(r) for r in unpivot_matrix(wide).collect())
+    assert got == [("u1", 10, 5), ("u1", 11, 1), ("u2", 11, 4)]
