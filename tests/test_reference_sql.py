@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mise.plans import (catalog, chat, detections, matching, profiles, ratings)
-from mise.plans import corpora
+from mise.plans import corpora, extract
 from mise.plans.reference_sql import oracle_queries
 from mise.streaming import queries as streams
 from tests.compare import assert_same, duck
@@ -31,6 +31,9 @@ JOBS = {
     "load_lexicon": corpora.load_lexicon_job,
     "ingredient_corpus": corpora.ingredient_corpus_job,
     "result_cards": chat.result_cards_job,
+    "extract_listing_cards": extract.extract_listing_cards_job,
+    "listing_progress": extract.listing_progress_job,
+    "extract_categories": extract.extract_categories_job,
     "normalize_width": corpora.normalize_width_job,
     "read_chat_stream": streams.read_chat_stream_job,
     "publish_searches": streams.publish_searches_job,
