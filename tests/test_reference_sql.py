@@ -35,6 +35,7 @@ JOBS = {
     "listing_progress": extract.listing_progress_job,
     "extract_categories": extract.extract_categories_job,
     "extract_flat_recipes": extract.extract_flat_recipes_job,
+    "extract_keyed_recipes": extract.extract_keyed_recipes_job,
     "normalize_width": corpora.normalize_width_job,
     "read_chat_stream": streams.read_chat_stream_job,
     "publish_searches": streams.publish_searches_job,
@@ -58,7 +59,9 @@ def test_job_matches_reference_sql(spark, data_dir, name, scale):
 
 
 @pytest.mark.parametrize("name", ["match_recipes", "read_rating_logs", "feedback_to_ratings",
-                                  "classify_messages", "top_detections", "recipe_popularity"])
+                                  "classify_messages", "top_detections", "recipe_popularity",
+                                  "extract_keyed_recipes", "extract_flat_recipes", "listing_progress",
+                                  "ingredient_corpus", "result_cards"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     root = f"{data_dir}/odd"
     assert_same(JOBS[name](spark, root), duck(root, SQL[name]))
