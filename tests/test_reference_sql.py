@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mise.plans import (catalog, chat, detections, matching, profiles, ratings)
-from mise.plans import corpora, extract
+from mise.plans import collection, corpora, extract
 from mise.plans.reference_sql import oracle_queries
 from mise.streaming import queries as streams
 from tests.compare import assert_same, duck
@@ -36,6 +36,7 @@ JOBS = {
     "extract_categories": extract.extract_categories_job,
     "extract_flat_recipes": extract.extract_flat_recipes_job,
     "extract_keyed_recipes": extract.extract_keyed_recipes_job,
+    "merge_extracted_recipes": collection.merge_extracted_recipes_job,
     "normalize_width": corpora.normalize_width_job,
     "read_chat_stream": streams.read_chat_stream_job,
     "publish_searches": streams.publish_searches_job,
