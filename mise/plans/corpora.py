@@ -26,6 +26,7 @@ from mise.functions.text import (ASCII_LETTERS, ROUND_SPAN, STEP_NUMBER, clean_i
 from mise.operators.segment import bounded_entries, longest_match_pattern, remove_words, segment
 from mise.plans.catalog import with_recipe_key
 from mise.session import output_dir
+from mise.sources.store import checkpointed
 from mise.sources.tables import read_table
 
 CORPORA = ("ingredient", "step", "description")
@@ -192,7 +193,8 @@ def written_corpora(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    # Materialised, so a later rewrite of the corpus folders cannot affect it.
+    return checkpointed(out)
 
 
 def write_token_corpora_job(spark: SparkSession, root: str) -> DataFrame:

@@ -86,7 +86,8 @@ def saved_vectors(spark: SparkSession, root: str, corpus: str) -> DataFrame:
     base = output_dir(spark, root, "word2vec")
     if not table_exists(spark, f"{base}/vectors"):
         train_all(spark, root)
-    return spark.read.parquet(f"{base}/vectors").where(F.col("corpus") == corpus)
+    # Materialised: retraining rewrites the saved vectors.
+    return checkpointed(spark.read.parquet(f"{base}/vectors").where(F.col("corpus") == corpus))
 
 
 def nearest_words(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
