@@ -65,7 +65,7 @@ def train_corpus(sentences: DataFrame, model_path: str) -> DataFrame:
 
 def train_all(spark: SparkSession, root: str) -> DataFrame:
     """Train one model per corpus, the three fits running as concurrent Spark jobs."""
-    sentences = checkpointed(written_corpora(spark, root))
+    sentences = written_corpora(spark, root)
     base = output_dir(spark, root, "word2vec")
 
     def one(name: str) -> DataFrame:
