@@ -24,8 +24,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from mise.operators.joins import broadcast_if_small
 from mise.plans.catalog import recipe_facts, recipe_ingredient
 from mise.plans.chat import decode_feedback
-from mise.plans.matching import (MATCH_COLUMNS, K, candidate_index, coded_names, name_candidates,
-                                 rank_from_index, user_styles)
+from mise.plans.matching import (MATCH_COLUMNS, MAX_BROADCAST_USERS, K, candidate_index,
+                                 coded_names, name_candidates, rank_from_index, user_styles)
 from mise.plans.ratings import RATING_COLUMNS, parse_logs
 from mise.sources.store import checkpointed
 from mise.sources.tables import SCHEMAS
@@ -145,7 +145,7 @@ def match_stream(events: DataFrame, codes: DataFrame, docs: DataFrame, profiles:
                  results: str, topic: str, checkpoint: str) -> None:
     """Rank five recipes per arriving search; write rows and a result message per batch."""
     index, styles, facts = static_matcher(codes, docs, profiles)
-    index, styles = broadcast_if_small(index), broadcast_if_small(styles)
+    index, styles = broadcast_if_small(index), broadcast_if_small(styles, MAX_BROADCAST_USERS)
     cards = facts.select("recipe_id", F.col("img_url").alias("image"),
                          F.get(F.col("subcategories"), 0).alias("subcategory"))
     found = searches(events, codes, coded_only=True).select(
