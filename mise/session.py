@@ -70,12 +70,27 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
-def input_tag(root: str) -> str:
-    """A short folder name identifying an input root, so outputs of runs over
-    different inputs never mix."""
+def _listing(spark: SparkSession, root: str) -> str:
+    """Names, sizes and modification times of the entries directly under ``root``."""
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(root)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        entries = sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
+                         for st in fs.listStatus(path))
+        return repr(entries)
+    except Exception:
+        return ""
+
+
+def input_tag(root: str, spark: SparkSession | None = None) -> str:
+    """A short folder name identifying an input root and its current files, so
+    outputs, stream checkpoints and models of different inputs never mix (a table
+    rewritten in place gets fresh ones)."""
     clean = root.rstrip("/")
     base = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(clean))
-    return f"{base}-{hashlib.sha1(clean.encode()).hexdigest()[:8]}"
+    key = clean + (_listing(spark, clean) if spark is not None else "")
+    return f"{base}-{hashlib.sha1(key.encode()).hexdigest()[:10]}"
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
@@ -85,4 +100,4 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 
 def output_dir(spark: SparkSession, root: str, *parts: str) -> str:
     """A job's output folder for the input tables under ``root``."""
-    return job_dir(spark, input_tag(root), *parts)
+    return job_dir(spark, input_tag(root, spark), *parts)
