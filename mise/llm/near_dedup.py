@@ -39,10 +39,11 @@ from mise.sources.store import checkpointed
 SIMILARITY = 75  # per cent
 BANDS, BAND_HASHES, STEP, MISS = 40, 6, 24, 1e-6
 HASHES = BANDS * BAND_HASHES
+BROADCAST_IDS = 4_000_000  # 32 MB of ids; more are joined by a shuffle
 
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
-                     ("signature", pa.binary()), ("bands", pa.list_(pa.int64()))])
+                     ("bands", pa.list_(pa.int64()))])
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -70,7 +71,6 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
-            pa.array([s.tobytes() for s in signed], pa.binary()),
             pa.array(list(_band_keys(signed)), pa.list_(pa.int64()))], schema=_SIGNED)
 
 
@@ -110,11 +110,22 @@ def _linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_blocks(batches):
+        sets = shingle_sets(*utf8(texts))
         yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(*utf8(texts))], pa.binary())],
-            names=["doc_id", "shingles"])
+            [rows.column("doc_id"), pa.array([signature(s).tobytes() for s in sets], pa.binary()),
+             pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc_id", "signature", "shingles"])
+
+
+def profiles(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Signature and full shingle set of the documents in ``ids``, the only ones whose
+    texts are read a second time."""
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return checkpointed(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+                        .mapInArrow(_profiles, "doc_id long, signature binary, shingles binary")
+                        .dropDuplicates(["doc_id"]))
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str, name: str) -> DataFrame:
@@ -124,30 +135,24 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str, name: str) -> Da
     return pairs
 
 
-def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The candidate ``pairs`` (a, b) that are linked.
-
-    Texts are read again only for the documents of pairs that pass the signature test.
-    """
-    likely = checkpointed(_with_both(pairs, classes, "signature", "signature")
-                          .mapInArrow(_may_link, "a long, b long"))
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = checkpointed(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                        .mapInArrow(_full_sets, "doc_id long, shingles binary")
-                        .dropDuplicates(["doc_id"]))
-    return _with_both(likely, sets, "shingles", "set").mapInArrow(_linked, "a long, b long")
+def confirmed_links(pairs: DataFrame, profiled: DataFrame) -> DataFrame:
+    """The candidate ``pairs`` (a, b) that are linked."""
+    likely = (_with_both(pairs, profiled, "signature", "signature")
+              .mapInArrow(_may_link, "a long, b long"))
+    return checkpointed(_with_both(likely, profiled, "shingles", "set")
+                        .mapInArrow(_linked, "a long, b long"))
 
 
-def _first_pairs(banded: DataFrame) -> DataFrame:
-    """Each class with the smallest id of each of its bands."""
-    hubs = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
-    return (banded.join(hubs.where("a <> last"), "band").where("a <> doc_id")
-            .select("a", F.col("doc_id").alias("b")).distinct())
+def _shared_bands(classes: DataFrame) -> DataFrame:
+    """Each class in each band that it shares with another, and the band's smallest id."""
+    banded = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+    return checkpointed(banded.join(hubs.where("hub <> last").drop("last"), "band"))
 
 
-def _pairs_between_groups(banded: DataFrame, groups: DataFrame) -> DataFrame:
+def _pairs_between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs that share a band but not a group, and whose set sizes allow a link."""
-    placed = banded.join(groups, banded["doc_id"] == groups["node"], "left").select(
+    placed = shared.join(groups, shared["doc_id"] == groups["node"], "left").select(
         "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("band"))
@@ -162,16 +167,17 @@ def _pairs_between_groups(banded: DataFrame, groups: DataFrame) -> DataFrame:
 def near_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id (the group's smallest id) and kept for each row."""
     signed = checkpointed(docs.select("doc_id", "text").mapInArrow(
-        _sign, "doc_id long, n_shingles long, set_id binary, signature binary, bands array<long>"))
+        _sign, "doc_id long, n_shingles long, set_id binary, bands array<long>"))
     heads = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("head"))
-    classes = checkpointed(signed.join(heads.withColumnRenamed("set_id", "_set"),
-                                       (F.col("doc_id") == F.col("head")) & (F.col("set_id") == F.col("_set")))
-                           .drop("head", "_set").dropDuplicates(["doc_id"]))
-    banded = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    classes = signed.join(heads.withColumnRenamed("set_id", "_set"),
+                          (F.col("doc_id") == F.col("head")) & (F.col("set_id") == F.col("_set")), "left_semi")
+    shared = _shared_bands(classes)
+    profiled = profiles(docs, shared.select("doc_id").distinct())
 
-    links = checkpointed(confirmed_links(_first_pairs(banded), classes, docs))
+    links = confirmed_links(shared.where("hub <> doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+                            .distinct(), profiled)
     groups = components(links)
-    more = checkpointed(confirmed_links(_pairs_between_groups(banded, groups), classes, docs))
+    more = confirmed_links(_pairs_between_groups(shared, groups), profiled)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
