@@ -13,8 +13,8 @@ of 0.75 or more; linked documents form groups and the smallest id of each group
 4. Survivors are confirmed on their full sets.
 
 Only membership of a group matters, so a band's classes are first compared with the
-smallest id among them.  A second pass compares classes that share a band but ended in
-different groups; pairs within a group are never listed.
+smallest id among them.  A second pass looks for links between groups that share a band;
+pairs within a group are never listed.
 
 Null, empty and blank texts have no shingles and are linked with nothing.  Rows that share
 an id count as one document.  An empty table gives an empty result.
@@ -28,7 +28,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mise.llm.blocks import mix, text_blocks, utf8
@@ -145,22 +145,45 @@ def confirmed_links(pairs: DataFrame, profiled: DataFrame) -> DataFrame:
 
 def _shared_bands(classes: DataFrame) -> DataFrame:
     """Each class in each band that it shares with another, and the band's smallest id."""
-    banded = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    banded = classes.select("doc_id", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
     return checkpointed(banded.join(hubs.where("hub <> last").drop("last"), "band"))
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a band but not a group, and whose set sizes allow a link."""
+def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = [np.frombuffer(v.as_buffer(), np.int64) for v in batch.column("shingles")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("component"),
+                                          pa.array(lists, pa.list_(pa.int64()))],
+                                         names=["doc_id", "component", "shingles"])
+
+
+def _pairs_between_groups(shared: DataFrame, groups: DataFrame, profiled: DataFrame) -> DataFrame:
+    """Pairs in different groups that may be linked, among classes that share a band with
+    another group.
+
+    Each class lists its shingles from the rarest to the most common.  Linked classes
+    share one among their first quarter, early enough that what follows in both lists can
+    still make up the overlap they need.  Heavily edited copies of one popular text, which
+    share only its common shingles, are therefore never paired.
+    """
     placed = shared.join(groups, shared["doc_id"] == groups["node"], "left").select(
-        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("band"))
-    placed = checkpointed(placed.join(mixed, "band", "left_semi"))
-    left, right = (placed.select("band", *[F.col(c).alias(f"{c}_{s}") for c in placed.columns[1:]]) for s in "ab")
-    return (left.join(right, "band").where(
-        f"""component_a < component_b
-            and 100 * least(n_shingles_a, n_shingles_b) >= {SIMILARITY} * greatest(n_shingles_a, n_shingles_b)""")
+    members = placed.join(mixed, "band", "left_semi").select("doc_id", "component").distinct()
+    listed = checkpointed(members.join(profiled, "doc_id").select("doc_id", "component", "shingles")
+                          .mapInArrow(_listed, "doc_id long, component long, shingles array<long>"))
+    rows = listed.select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("holders", "shingle"))
+    early = checkpointed(rows.join(counts, "shingle").withColumn("place", place)
+                         .where(f"holders > 1 and 100 * (n - place + 1) >= {SIMILARITY} * n").drop("holders"))
+    left, right = (early.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "component", "n", "place")])
+                   for s in "ab")
+    return (left.join(right, "shingle").where(
+        f"""component_a < component_b and 100 * least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)
+            and {100 + SIMILARITY} * (least(n_a - place_a, n_b - place_b) + 1) >= {SIMILARITY} * (n_a + n_b)""")
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
 
 
@@ -177,7 +200,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     links = confirmed_links(shared.where("hub <> doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
                             .distinct(), profiled)
     groups = components(links)
-    more = confirmed_links(_pairs_between_groups(shared, groups), profiled)
+    more = confirmed_links(_pairs_between_groups(shared, groups, profiled), profiled)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
