@@ -173,7 +173,7 @@ class ItemIndex:
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Value, start and end of each run of equal values."""
     starts = np.flatnonzero(np.diff(values, prepend=-1))
-    return values[starts], starts, np.append(starts[1:], len(values))
+    return values[starts], starts, np.append(starts, len(values))[1:]
 
 
 def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
