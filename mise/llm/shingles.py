@@ -28,7 +28,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _CACHE = [_powers(_BASE, 1), _powers(_INVERSE, 1)]
 
 
-def _cached_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def cached_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_CACHE[0]) < n:
         _CACHE[:] = [_powers(_BASE, n), _powers(_INVERSE, n)]
     return _CACHE[0][:n], _CACHE[1][:n]
@@ -47,7 +47,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     after = np.concatenate([inside[1:], [False]]) if len(data) else inside
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    powers, inverses = _cached_powers(len(data) + 1)
+    powers, inverses = cached_powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LETTER[data] * powers[:-1], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * inverses[starts])
