@@ -23,7 +23,7 @@ HELP, MEMBERSHIP, THEME_MENU = "小幫手", "會員專區", "主題推薦"
 # The five health themes, numbered 0..4 in this order.
 THEMES = ["增肌減脂", "美白", "提神醒腦", "終結疲勞", "護眼營養"]
 # Feedback payload: recipe id, '_', then 1 (ordinary) or 5 (liked).
-FEEDBACK_PAYLOAD = r"^([0-9]+)_([15])$"
+FEEDBACK_PAYLOAD = r"^([0-9]+)_([15])\z"
 INT32_MAX = 2**31 - 1
 # Link of a recipe page, followed by the decimal recipe id.
 RECIPE_LINK = "https://recipes-a.example/recipes/"

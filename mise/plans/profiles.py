@@ -19,16 +19,16 @@ from mise.sources.store import checkpointed, table_exists
 from mise.sources.tables import read_table
 
 # A list of zero or more single-quoted strings: [], ['a'], ['a', 'b'].
-LIST_TEXT = r"^\[\s*('[^']*'(\s*,\s*'[^']*')*)?\s*\]$"
+LIST_TEXT = r"^\[\s*('[^']*'(\s*,\s*'[^']*')*)?\s*\]\z"
 QUOTED = r"'([^']*)'"
 
 # Allowed answer codes of the questionnaire.
 DOMAINS = {
-    "gender": r"^(male|female)$",
-    "age": r"^A[0-5]$",
-    "height": r"^H[0-5]$",
-    "weight": r"^W[0-9]$",
-    "exercise": r"^E[0-3]$",
+    "gender": r"^(male|female)\z",
+    "age": r"^A[0-5]\z",
+    "height": r"^H[0-5]\z",
+    "weight": r"^W[0-9]\z",
+    "exercise": r"^E[0-3]\z",
 }
 
 PROFILE_COLUMNS = ["user_id", "user_name", "gender", "age", "height", "weight",
@@ -53,7 +53,7 @@ def decode_submissions(forms: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.nullif(trim_ws(F.col("user_name")), F.lit("")).alias("user_name"),
         *[F.when(F.col(c).rlike(p), F.col(c)).alias(c) for c, p in DOMAINS.items()],
         job.alias("job"), style.alias("style"),
-        F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"),
+        F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}\z"),
                F.try_to_date(F.col("date"), "yyyy-MM-dd"))
         .alias("submitted_on"),
         "submitted_at",
@@ -64,7 +64,7 @@ def decode_submissions(forms: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_profiles(decoded: DataFrame) -> DataFrame:
     """One row per user: the latest submission (ties broken by the row's values)."""
     order = ["submitted_at", "user_name", "gender", "age", "height", "weight", "exercise",
-             "submitted_on"]
+             "job", "style", "submitted_on"]
     return latest_by(decoded, ["user_id"], order).select(*PROFILE_COLUMNS)
 
 

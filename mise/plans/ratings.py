@@ -19,6 +19,7 @@ from mise.session import output_dir
 from mise.sources.tables import read_table
 
 INT32_MAX = 2**31 - 1
+MATRIX_COLUMNS = 100
 DATE_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)$"
 DAY = r"^(\d{4})-(\d{2})-(\d{2})$"
 RATING_COLUMNS = ["user_id", "recipe_id", "rating", "rated_at", "log_day"]
@@ -91,12 +92,13 @@ def user_index(latest_ratings: DataFrame) -> DataFrame:
     return indexed.select("user_id", F.col("user_index").cast("int"))
 
 
-def unpivot_matrix(wide: DataFrame, id_col: str = "user_id") -> DataFrame:
+def unpivot_matrix(wide: DataFrame, *id_cols: str) -> DataFrame:
     """A wide user × recipe matrix (one column per recipe id) to long rated rows."""
-    value_cols = [c for c in wide.columns if c != id_col]
-    long = wide.unpivot([id_col], value_cols, "recipe_id", "rating")
+    ids = list(id_cols or ["user_id"])
+    value_cols = [c for c in wide.columns if c not in ids]
+    long = wide.unpivot(ids, value_cols, "recipe_id", "rating")
     return long.where(F.col("rating").isNotNull() & (F.col("rating") != 0)).select(
-        id_col, F.col("recipe_id").cast("int"), F.col("rating").cast("int"))
+        *ids, F.col("recipe_id").cast("int"), F.col("rating").cast("int"))
 
 
 # Jobs ---------------------------------------------------------------------------
@@ -124,18 +126,18 @@ def user_index_job(spark: SparkSession, root: str) -> DataFrame:
     return user_index(latest(read_rating_logs(spark, root, quarantine=False)))
 
 
-def unpivot_rating_matrix_job(spark: SparkSession, root: str) -> DataFrame:
-    """Pivot the latest ratings into a user × recipe matrix (0 = unrated), then unpivot.
-
-    The wide form is the hand-off format of the rating matrix; the job rebuilds it
-    from the logs for the most rated recipes so the unpivot runs on real data.
-    """
-    lat = latest(read_rating_logs(spark, root, quarantine=False))
-    top = (lat.groupBy("recipe_id").count()
-           .orderBy(F.col("count").desc(), F.col("recipe_id").asc()).limit(100))
-    ids = [r["recipe_id"] for r in top.collect()]
-    wide = (lat.join(F.broadcast(top.select("recipe_id")), "recipe_id")
-            .withColumn("recipe_id", F.col("recipe_id").cast("string"))
-            .groupBy("user_id").pivot("recipe_id", [str(i) for i in ids])
+def block_matrix(ratings: DataFrame) -> DataFrame:
+    """Ratings as a matrix of fixed width (0 = unrated): one row per user and block of
+    ``MATRIX_COLUMNS`` consecutive recipe ids, one column per id within the block."""
+    return (ratings.withColumn("block", F.floor(F.col("recipe_id") / MATRIX_COLUMNS))
+            .withColumn("place", F.pmod("recipe_id", F.lit(MATRIX_COLUMNS)).cast("string"))
+            .groupBy("user_id", "block").pivot("place", [str(k) for k in range(MATRIX_COLUMNS)])
             .agg(F.first("rating")).na.fill(0))
-    return unpivot_matrix(wide)
+
+
+def unpivot_rating_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every latest rating, by way of the rating matrix, the wide form in which ratings are
+    handed over; unrated cells are dropped."""
+    wide = block_matrix(latest(read_rating_logs(spark, root, quarantine=False)))
+    return unpivot_matrix(wide, "user_id", "block").select(
+        "user_id", (F.col("block") * MATRIX_COLUMNS + F.col("recipe_id")).cast("int").alias("recipe_id"), "rating")

@@ -45,3 +45,13 @@ def test_profiles_decode_and_latest_wins(spark):
     assert prof["x"].submitted_on is None and prof["x"].style == []
     first = {r.user_id: r for r in good.collect() if r.submitted_at == T0}
     assert first["u"].user_name == "Amy" and first["u"].exercise is None
+
+
+def test_tied_submissions_give_one_profile_in_any_order(spark):
+    from mise.plans.profiles import PROFILE_COLUMNS, latest_profiles
+
+    types = {"job": "array<string>", "style": "array<string>", "submitted_on": "date", "submitted_at": "timestamp"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in PROFILE_COLUMNS)
+    rows = [("u", None, None, "A1", "H1", "W1", "E1", ["stand"], [style], None, None) for style in ("60", "61")]
+    got = [latest_profiles(spark.createDataFrame(r, schema).coalesce(1)).first().style for r in (rows, rows[::-1])]
+    assert got == [["61"], ["61"]]

@@ -86,3 +86,20 @@ def test_unpivot_round_trip(spark):
             .na.fill(0))
     got = sorted(tuple(r) for r in unpivot_matrix(wide).collect())
     assert got == [("u1", 10, 5), ("u1", 11, 1), ("u2", 11, 4)]
+
+
+def test_block_matrix_keeps_every_rating(spark):
+    from mise.plans.ratings import block_matrix, unpivot_matrix
+
+    rows = [("u1", 0, 5), ("u1", 99, 1), ("u1", 100, 4), ("u2", 123456, 5), ("u2", 7, 0)]
+    wide = block_matrix(spark.createDataFrame(rows, "user_id string, recipe_id int, rating int"))
+    got = {(r.user_id, r.block * 100 + r.recipe_id, r.rating) for r in unpivot_matrix(wide, "user_id", "block").collect()}
+    assert got == set(rows[:4])
+
+
+def test_unpivot_job_returns_every_rated_latest_rating(spark, tiny_root):
+    from mise.plans.ratings import latest_ratings_job, unpivot_rating_matrix_job
+
+    rated = latest_ratings_job(spark, tiny_root).where("rating <> 0").select("user_id", "recipe_id", "rating")
+    got = unpivot_rating_matrix_job(spark, tiny_root)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rated.collect()))
