@@ -4,7 +4,7 @@ A recipe's text comes from its canonical document: the stored copies of one
 trimmed integer recipe id are reduced with ``min`` per field (code-point order,
 lists element by element), a partial aggregate on the recipe id.  Cleaning runs
 as chains of built-in regular expressions inside ``transform``; segmentation
-and stop-word removal use the lexicon table, which has a bounded size.
+and stop-word removal join the lexicon table.
 
 Corpora:
     ingredient   one token per cleaned ingredient name, in page order
@@ -14,8 +14,6 @@ Corpora:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from mise.functions.numerals import spell_numbers
 from mise.functions.text import (ASCII_LETTERS, ROUND_SPAN, STEP_NUMBER, clean_ingredient_name,
                                  clean_keyword_text, delete, normalize_width, trim_ws,
                                  word_chars_only)
-from mise.operators.segment import bounded_entries, longest_match_pattern, remove_words, segment
+from mise.operators.segment import remove_words, segment_texts
 from mise.plans.catalog import with_recipe_key
 from mise.session import output_dir
 from mise.sources.store import checkpointed
@@ -32,26 +30,12 @@ from mise.sources.tables import read_table
 CORPORA = ("ingredient", "step", "description")
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The segmentation dictionary (as a compiled pattern) and the stop words."""
-    pattern: str
-    stop_words: list[str]
-
-
 def clean_lexicon(lexicon: DataFrame) -> DataFrame:
     """Distinct (list_name, entry) with entries trimmed of white space; blanks dropped."""
     return (lexicon.select("list_name", trim_ws(F.col("entry")).alias("entry"))
             .where(F.col("entry") != "").distinct())
 
 
-def load_lexicon(lexicon: DataFrame) -> Lexicon:
-    clean = clean_lexicon(lexicon)
-    words = bounded_entries(clean.where(F.col("list_name") == "dict"))
-    stops = bounded_entries(clean.where(F.col("list_name") == "stop"))
-    return Lexicon(longest_match_pattern(words), stops)
-
-
 def canonical_recipes(docs: DataFrame) -> DataFrame:
     """One row per integer recipe id with the lowest value of each text field."""
     return (with_recipe_key(docs).groupBy(F.col("rid").alias("recipe_id"))
@@ -61,15 +45,14 @@ def canonical_recipes(docs: DataFrame) -> DataFrame:
                  F.min("cooking_steps").alias("cooking_steps")))
 
 
-def text_chain(text: Column, lex: Lexicon, step: bool) -> Column:
-    """Clean, spell numbers, segment and drop stop words: the step/description chain."""
+def clean_text(text: Column, step: bool) -> Column:
+    """Clean a step or description and spell its numbers, ready for segmentation."""
     x = normalize_width(text)
     if step:
         x = delete(x, STEP_NUMBER)
     x = delete(x, ROUND_SPAN)
     x = spell_numbers(x)
-    x = delete(word_chars_only(x), ASCII_LETTERS)
-    return remove_words(segment(x, lex.pattern), lex.stop_words)
+    return delete(word_chars_only(x), ASCII_LETTERS)
 
 
 def _non_empty(df: DataFrame) -> DataFrame:
@@ -82,18 +65,25 @@ def ingredient_corpus(recipes: DataFrame) -> DataFrame:
     return _non_empty(recipes.select("recipe_id", F.coalesce(tokens, F.array()).alias("tokens")))
 
 
-def step_corpus(recipes: DataFrame, lex: Lexicon) -> DataFrame:
-    steps = F.transform("cooking_steps", lambda s: text_chain(s, lex, step=True))
-    tokens = F.flatten(F.filter(steps, lambda t: t.isNotNull()))
-    return _non_empty(recipes.select("recipe_id", F.coalesce(tokens, F.array()).alias("tokens")))
+def _text_corpus(recipes: DataFrame, texts: Column, lexicon: DataFrame) -> DataFrame:
+    """All tokens of a recipe's texts, in order, without stop words."""
+    cut = segment_texts(recipes.select("recipe_id", texts.alias("texts")), "recipe_id", "texts",
+                        lexicon)
+    tokens = F.flatten(F.filter("tokens", lambda t: t.isNotNull()))
+    return _non_empty(cut.select("recipe_id", remove_words(
+        F.coalesce(tokens, F.array()), F.col("stops")).alias("tokens")))
 
 
-def description_corpus(recipes: DataFrame, lex: Lexicon) -> DataFrame:
-    tokens = text_chain(F.col("description"), lex, step=False)
-    return _non_empty(recipes.select("recipe_id", F.coalesce(tokens, F.array()).alias("tokens")))
+def step_corpus(recipes: DataFrame, lexicon: DataFrame) -> DataFrame:
+    steps = F.transform("cooking_steps", lambda s: clean_text(s, step=True))
+    return _text_corpus(recipes, steps, lexicon)
+
+
+def description_corpus(recipes: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return _text_corpus(recipes, F.array(clean_text(F.col("description"), step=False)), lexicon)
 
 
-def corpus(name: str, recipes: DataFrame, lex: Lexicon) -> DataFrame:
+def corpus(name: str, recipes: DataFrame, lex: DataFrame) -> DataFrame:
     if name == "ingredient":
         return ingredient_corpus(recipes)
     if name == "step":
@@ -101,11 +91,14 @@ def corpus(name: str, recipes: DataFrame, lex: Lexicon) -> DataFrame:
     return description_corpus(recipes, lex)
 
 
-def segmented_descriptions(recipes: DataFrame, lex: Lexicon) -> DataFrame:
-    """(recipe_id, cleaned, tokens): descriptions keyword-cleaned and segmented."""
-    cleaned = clean_keyword_text(F.col("description"))
-    return recipes.select("recipe_id", F.coalesce(cleaned, F.lit("")).alias("cleaned")).withColumn(
-        "tokens", segment(F.col("cleaned"), lex.pattern))
+def segmented_descriptions(recipes: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(recipe_id, cleaned, tokens, stops): descriptions keyword-cleaned and segmented, with
+    the stop words that occur in them."""
+    cleaned = F.coalesce(clean_keyword_text(F.col("description")), F.lit(""))
+    cut = segment_texts(recipes.select("recipe_id", F.array(cleaned).alias("texts")), "recipe_id",
+                        "texts", lexicon)
+    return cut.select("recipe_id", F.col("texts")[0].alias("cleaned"),
+                      F.col("tokens")[0].alias("tokens"), "stops")
 
 
 def write_corpora(corpora: dict[str, DataFrame], target: str) -> dict[str, str]:
@@ -135,9 +128,9 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 # Jobs ---------------------------------------------------------------------------
 
-def _recipes_and_lexicon(spark: SparkSession, root: str) -> tuple[DataFrame, Lexicon]:
+def _recipes_and_lexicon(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     recipes = canonical_recipes(read_table(spark, root, "recipe_docs"))
-    return recipes, load_lexicon(read_table(spark, root, "lexicon"))
+    return recipes, clean_lexicon(read_table(spark, root, "lexicon"))
 
 
 def load_lexicon_job(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +159,7 @@ def spell_numbers_job(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_text_job(spark: SparkSession, root: str) -> DataFrame:
     recipes, lex = _recipes_and_lexicon(spark, root)
-    return segmented_descriptions(recipes, lex)
+    return segmented_descriptions(recipes, lex).drop("stops")
 
 
 def ingredient_corpus_job(spark: SparkSession, root: str) -> DataFrame:

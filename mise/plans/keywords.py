@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from mise.operators.joins import broadcast_if_small
 from mise.operators.ranking import top_k
 from mise.operators.segment import remove_words
-from mise.plans.corpora import (CORPORA, Lexicon, canonical_recipes, clean_lexicon, corpus,
-                                load_lexicon, segmented_descriptions)
+from mise.plans.corpora import (CORPORA, canonical_recipes, clean_lexicon, corpus,
+                                segmented_descriptions)
 from mise.session import output_dir
+from mise.sources.store import checkpointed
 from mise.sources.tables import read_table
 
 TOP_TERMS = 3
@@ -27,11 +28,11 @@ SAMPLE_SIZE, SAMPLE_SEED = 2000, 1
 MINED_PREFIX = "一"
 
 
-def keyword_tokens(recipes: DataFrame, lex: Lexicon) -> DataFrame:
+def keyword_tokens(recipes: DataFrame, lex: DataFrame) -> DataFrame:
     """(recipe_id, terms): segmented description minus stop words, lower-cased,
     tokens of one character dropped."""
     seg = segmented_descriptions(recipes, lex)
-    kept = F.transform(remove_words(F.col("tokens"), lex.stop_words), F.lower)
+    kept = F.transform(remove_words(F.col("tokens"), F.col("stops")), F.lower)
     return seg.select("recipe_id", F.filter(kept, lambda t: F.length(t) >= 2).alias("terms"))
 
 
@@ -71,7 +72,7 @@ def top_terms(weights: DataFrame, k: int = TOP_TERMS) -> DataFrame:
             .select("recipe_id", F.transform("_t", lambda x: x["term"]).alias("keywords")))
 
 
-def keyword_table(recipes: DataFrame, lex: Lexicon) -> DataFrame:
+def keyword_table(recipes: DataFrame, lex: DataFrame) -> DataFrame:
     docs = keyword_tokens(recipes, lex)
     best = top_terms(tfidf(docs))
     return (recipes.select("recipe_id", "recipe_name", "description")
@@ -99,9 +100,9 @@ def sample_exact(rows: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED)
 
 # Jobs ---------------------------------------------------------------------------
 
-def _docs(spark: SparkSession, root: str) -> tuple[DataFrame, Lexicon]:
+def _docs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     recipes = canonical_recipes(read_table(spark, root, "recipe_docs"))
-    return recipes, load_lexicon(read_table(spark, root, "lexicon"))
+    return recipes, clean_lexicon(read_table(spark, root, "lexicon"))
 
 
 def term_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +121,7 @@ def description_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 
 def description_keywords_job(spark: SparkSession, root: str) -> DataFrame:
-    table = description_keywords(spark, root)
+    table = checkpointed(description_keywords(spark, root))
     path = output_dir(spark, root, "keywords")
     write_keyword_csv(table, path)
     return table

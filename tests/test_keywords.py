@@ -39,14 +39,14 @@ def test_counts_and_top_terms(spark):
 
 
 def test_corpus_statistics_equal_a_direct_count(spark, small_root):
-    from mise.plans.corpora import CORPORA, canonical_recipes, corpus, load_lexicon
+    from mise.plans.corpora import CORPORA, canonical_recipes, clean_lexicon, corpus
     from mise.plans.keywords import corpus_stats_job, keyword_tokens
     from mise.sources.tables import read_table
 
     got = {r.corpus: (r.documents, r.vocabulary, r.tokens)
            for r in corpus_stats_job(spark, small_root).collect()}
     recipes = canonical_recipes(read_table(spark, small_root, "recipe_docs"))
-    lex = load_lexicon(read_table(spark, small_root, "lexicon"))
+    lex = clean_lexicon(read_table(spark, small_root, "lexicon"))
     lists = {n: [r.tokens for r in corpus(n, recipes, lex).collect()] for n in CORPORA}
     lists["keywords"] = [r.terms for r in keyword_tokens(recipes, lex).collect()]
     want = {n: (len(v), len({t for doc in v for t in doc}), sum(len(doc) for doc in v))

@@ -13,7 +13,7 @@ from tests.compare import spark_rows
 
 def test_written_corpora_read_back_equal_the_corpora(spark, small_root):
     recipes = corpora.canonical_recipes(read_table(spark, small_root, "recipe_docs"))
-    lex = corpora.load_lexicon(read_table(spark, small_root, "lexicon"))
+    lex = corpora.clean_lexicon(read_table(spark, small_root, "lexicon"))
     back = corpora.written_corpora(spark, small_root)
     again = corpora.written_corpora(spark, small_root)
     assert spark_rows(back) == spark_rows(again)

@@ -12,8 +12,8 @@ from mise.functions.html import decode_entities, text
 from mise.functions.numerals import spell_numbers
 from mise.functions.text import (clean_ingredient_name, clean_keyword_text, int_id,
                                  normalize_width, trim_ws)
-from mise.operators.segment import longest_match_pattern, remove_words, segment
-from mise.plans.corpora import Lexicon, text_chain
+from mise.operators.segment import remove_words, segment_texts
+from mise.plans.corpora import clean_text
 
 
 def one(spark, expr, values, dtype="string"):
@@ -62,9 +62,8 @@ def test_numbers_inside_text(spark):
 
 
 def test_step_chain_before_segmentation(spark):
-    lex = Lexicon(longest_match_pattern([]), [])
     df = spark.createDataFrame([("1. 加入4顆蛋(常溫)",), ("10. 起鍋",)], "v string")
-    got = [r[0] for r in df.select(F.array_join(text_chain(F.col("v"), lex, True), "")).collect()]
+    got = [r[0] for r in df.select(clean_text(F.col("v"), True)).collect()]
     assert got == ["加入四顆蛋", "起鍋"]
 
 
@@ -82,27 +81,46 @@ def forward_longest(textv: str, words: set[str]) -> list[str]:
     return out
 
 
+def segmented(spark, texts, words):
+    """Tokens of each text under a dictionary of ``words``."""
+    rows = spark.createDataFrame([(i, [t]) for i, t in enumerate(texts)], "k int, v array<string>")
+    lexicon = spark.createDataFrame([("dict", w) for w in words], "list_name string, entry string")
+    got = segment_texts(rows, "k", "v", lexicon).orderBy("k").collect()
+    return [r.tokens[0] for r in got]
+
+
 def test_segmentation_example(spark):
-    pat = longest_match_pattern(["番茄", "炒蛋"])
-    df = spark.createDataFrame([("番茄炒蛋",), ("",)], "v string")
-    assert [r[0] for r in df.select(segment(F.col("v"), pat)).collect()] == [["番茄", "炒蛋"], []]
+    assert segmented(spark, ["番茄炒蛋", "", None], ["番茄", "炒蛋"]) == [["番茄", "炒蛋"], [], None]
+    assert segmented(spark, ["番茄"], []) == [["番", "茄"]]
 
 
 def test_segmentation_equals_brute_force(spark):
     rng = random.Random(7)
-    alphabet = "番茄炒蛋起司雞肉a1_😀"
+    alphabet = "番茄炒蛋起司雞肉a1_😀.*"
     words = {"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 4))) for _ in range(40)}
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(200)]
-    pat = longest_match_pattern(sorted(words))
-    df = spark.createDataFrame([(t,) for t in texts], "v string")
-    got = [r[0] for r in df.select(segment(F.col("v"), pat)).collect()]
-    assert got == [forward_longest(t, words) for t in texts]
+    assert segmented(spark, texts, sorted(words)) == [forward_longest(t, words) for t in texts]
+
+
+def test_segmentation_with_a_large_dictionary(spark):
+    """400,000 generated entries of three characters."""
+    han = lambda c: F.decode(F.unhex(F.lpad(F.hex(c + 0x4E00), 4, "0")), "UTF-16BE")
+    n = F.col("id")
+    lexicon = spark.range(400_000).select(F.lit("dict").alias("list_name"), F.concat(
+        han(n % 600), han((n / 600).cast("int") % 600), han((n * 7) % 600)).alias("entry")).distinct()
+    words = {r.entry for r in lexicon.collect()}
+    rng = random.Random(3)
+    known = sorted(words)
+    texts = ["".join(rng.choice(known)[:rng.randint(1, 3)] for _ in range(20)) for _ in range(20)]
+    rows = spark.createDataFrame([(i, [t]) for i, t in enumerate(texts)], "k int, v array<string>")
+    got = segment_texts(rows, "k", "v", lexicon).orderBy("k").collect()
+    assert [r.tokens[0] for r in got] == [forward_longest(t, words) for t in texts]
 
 
 def test_stop_word_removal_keeps_order_and_repeats(spark):
-    df = spark.createDataFrame([(["的", "番茄", "番茄", "The", "the"],)], "v array<string>")
-    got = df.select(remove_words(F.col("v"), ["的", "the"])).first()[0]
-    assert got == ["番茄", "番茄", "The"]
+    df = spark.createDataFrame([(["的", "番茄", "番茄", "The", "the"], ["的", "the"])],
+                               "v array<string>, w array<string>")
+    assert df.select(remove_words(F.col("v"), F.col("w"))).first()[0] == ["番茄", "番茄", "The"]
 
 
 def test_likes_and_views(spark):
