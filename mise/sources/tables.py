@@ -43,6 +43,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "recipe_groups": _schema(("recipe_id", L), ("recipe_name", S), ("theme", I)),
     "ingredient_codes": _schema(("ingredient", S), ("food_code", S)),
     "lexicon": _schema(("list_name", S), ("entry", S)),
+    "food_nutrients": _schema(("food_code", S), ("nutrient", S), ("per_100g", T.DoubleType())),
+    "unit_weights": _schema(("unit", S), ("grams", T.DoubleType())),
 }
 
 
