@@ -9,7 +9,7 @@ rerunning a merge with the same pages changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,7 +50,11 @@ def merge(stored: DataFrame, extracted: DataFrame) -> DataFrame:
 
 def export_csv(docs: DataFrame, path: str) -> None:
     """Documents to CSV with a header; nested fields as JSON text (overwriting)."""
-    out = docs.select(*[F.to_json(c).alias(c) if c in NESTED else F.col(c)
+    def plain(c: str) -> Column:
+        # One more backslash keeps a text such as \\N apart from the null marker.
+        return F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)).alias(c)
+
+    out = docs.select(*[F.to_json(c).alias(c) if c in NESTED else plain(c)
                         for c in RECIPE_DOCS.fieldNames()])
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("quoteAll", False).option("ignoreLeadingWhiteSpace", False)
@@ -65,7 +69,9 @@ def read_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).option("mode", "PERMISSIVE")
            .option("nullValue", CSV_NULL).option("emptyValue", "").csv(path))
-    decoded = raw.select(*[F.from_json(c, t).alias(c) if c in NESTED else F.col(c)
+    plain = lambda c: F.when(F.col(c).startswith("\\"), F.substring(c, 2, 1 << 30)).otherwise(
+        F.col(c)).alias(c)
+    decoded = raw.select(*[F.from_json(c, t).alias(c) if c in NESTED else plain(c)
                            for c, t in ((c, NESTED.get(c)) for c in RECIPE_DOCS.fieldNames())],
                          *[F.col(c).alias(f"_raw_{c}") for c in NESTED])
     failed = F.filter(F.array(*[F.when(F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull(), F.lit(c))
@@ -96,10 +102,14 @@ def image_records(pages: DataFrame) -> DataFrame:
 
 
 def ingest_new_images(spark: SparkSession, images: DataFrame, store: str) -> DataFrame:
-    """Append images whose key is new to the store; returns the rows added."""
+    """Append images whose key is new to the store; returns the rows added.
+
+    Of several images with one new key, the one with the lowest URL is kept."""
     from mise.sources.store import table_exists
 
-    fresh = images.dropDuplicates(["site", "image_key"])
+    fresh = images.groupBy("site", "image_key").agg(F.min_by(
+        F.struct("recipe_id", "file_name", "img_url"), "img_url").alias("first")).select(
+        "site", "image_key", "first.*")
     if table_exists(spark, store):
         fresh = fresh.join(spark.read.parquet(store).select("site", "image_key"),
                            ["site", "image_key"], "left_anti")

@@ -52,6 +52,7 @@ def tfidf(docs: DataFrame) -> DataFrame:
 
     N enters as a scalar subquery, evaluated once and inlined as a constant.
     """
+    docs = checkpointed(docs)  # read three times below; texts are segmented once
     n_docs = docs.agg(F.count("*")).scalar()
     tf = term_frequencies(docs)
     # One row per vocabulary term: broadcast when its size allows, so the (recipe,

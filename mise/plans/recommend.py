@@ -10,56 +10,81 @@ directly.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mise.operators.ranking import top_k
 from mise.plans.chat import distinct_events
 from mise.plans.ratings import RATING_COLUMNS, latest, previous_day, read_rating_logs, user_index
 from mise.session import output_dir
-from mise.sources.store import checkpointed, table_exists
+from mise.sources.store import checkpointed, folder_exists, table_exists
 from mise.sources.tables import read_table
 
 RANK, ITERATIONS, REG, SEED = 10, 20, 0.1, 42
 K = 5
+HISTORY = "user_id string, recipe_id int, rating int, rated_at timestamp, log_day date"
 
 
-# Ratings per ALS block: small inputs train in few blocks (few tasks per
-# iteration), large ones spread over up to twice the cluster's parallelism.
-RATINGS_PER_BLOCK = 200_000
+# Blocks that users and recipes are divided into for training, MLlib's own default.  The
+# model depends on it, so it is one setting for every input and cluster.
+BLOCKS = 10
 
 
-def als(blocks: int = 10, seed: int = SEED) -> ALS:
+def als(blocks: int = BLOCKS, seed: int = SEED) -> ALS:
     return ALS(rank=RANK, maxIter=ITERATIONS, regParam=REG, seed=seed,
                userCol="user_index", itemCol="recipe_id", ratingCol="rating",
                coldStartStrategy="drop", implicitPrefs=False,
                numUserBlocks=blocks, numItemBlocks=blocks)
 
 
-def block_count(spark, n_ratings: int) -> int:
-    cap = max(1, 2 * spark.sparkContext.defaultParallelism)
-    return int(max(1, min(cap, math.ceil(n_ratings / RATINGS_PER_BLOCK))))
+def append_days(spark: SparkSession, history_path: str, parsed: DataFrame) -> None:
+    """Add the log days that the history lacks or holds with another number of rows.
+
+    Only these days' partitions are written; all others stay as they are."""
+    days = parsed.groupBy("log_day").agg(F.count("*").alias("n"))
+    if folder_exists(spark, history_path):
+        held = spark.read.schema(HISTORY).parquet(history_path).groupBy("log_day").agg(F.count("*").alias("n"))
+        days = days.join(held, ["log_day", "n"], "left_anti")
+    days = checkpointed(days.select("log_day"))
+    if days.isEmpty():
+        return
+    (parsed.join(days, "log_day", "left_semi").select(*RATING_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("log_day").parquet(history_path))
 
 
-def append_day(history_path: str, day_rows: DataFrame) -> None:
-    """Add one day's log to the history, replacing that file day's partition only."""
-    (day_rows.select(*RATING_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("log_day")
-     .parquet(history_path))
+def fit(ratings_latest: DataFrame, index: DataFrame, blocks: int = BLOCKS) -> tuple[ALSModel, DataFrame]:
+    """ALS fitted on the latest ratings, and the rows it was fitted on."""
+    data = checkpointed(ratings_latest.join(index, "user_id").select(
+        "user_id", "user_index", "recipe_id", F.col("rating").cast("float").alias("rating")))
+    return als(blocks).fit(data), data
 
 
 def train(ratings_latest: DataFrame, index: DataFrame, model_path: str, index_path: str):
     """Fit ALS on the latest ratings; save model and user index (overwriting)."""
-    data = checkpointed(ratings_latest.join(index, "user_id").select(
-        "user_id", "user_index", "recipe_id", F.col("rating").cast("float").alias("rating")))
-    model = als(block_count(data.sparkSession, data.count())).fit(data)
+    model, data = fit(ratings_latest, index)
     model.write().overwrite().save(model_path)
     index.write.mode("overwrite").parquet(index_path)
     return model, data
 
 
+def settle_ties(recs: DataFrame, model: ALSModel, k: int = K) -> DataFrame:
+    """``recs`` with each recipe's equals added: the k lowest ids with the same factors.
+
+    Recipes with equal factors have equal scores for everyone, and of such ties the model
+    returns any.  With the lowest ids at hand, ``top_k_sorted`` can choose them.
+    """
+    factors = model.itemFactors.select(F.col("id").alias("recipe_id"), "features")
+    lowest = (top_k(factors, ["features"], [F.col("recipe_id").asc()], k)
+              .groupBy("features").agg(F.collect_list("recipe_id").alias("equals")))
+    return (recs.select("user_index", F.explode("recommendations").alias("r"))
+            .select("user_index", "r.recipe_id", "r.rating")
+            .join(factors.join(lowest, "features").select("recipe_id", "equals"), "recipe_id")
+            .select("user_index", "rating", F.explode("equals").alias("recipe_id"))
+            .groupBy("user_index").agg(F.collect_set(F.struct("recipe_id", "rating"))
+                                       .alias("recommendations")))
+
+
 def top_k_sorted(recs: DataFrame, k: int = K) -> DataFrame:
     """Explode ``recommendations`` into ranks 1..k by score desc, then recipe id."""
     ordered = F.slice(F.array_sort(F.transform("recommendations", lambda r: F.struct(
@@ -81,8 +106,8 @@ def retrain(spark: SparkSession, root: str, as_of: str | None = None) -> DataFra
     latest ratings, retrain on all history, save model and index; return predictions."""
     paths = _paths(spark, root)
     parsed = read_rating_logs(spark, root, quarantine=False)
-    append_day(paths["history"], previous_day(parsed, as_of) if as_of else parsed)
-    history = spark.read.parquet(paths["history"])
+    append_days(spark, paths["history"], previous_day(parsed, as_of) if as_of else parsed)
+    history = spark.read.schema(HISTORY).parquet(paths["history"])
     lat = latest(history)
     index = user_index(lat)
     model, data = train(lat, index, paths["model"], paths["index"])
@@ -99,6 +124,37 @@ def saved_model(spark: SparkSession, root: str) -> tuple[ALSModel, DataFrame]:
     return ALSModel.load(paths["model"]), spark.read.parquet(paths["index"])
 
 
+def evaluate(ratings_latest: DataFrame) -> DataFrame:
+    """(split, pairs, rmse, mean_rmse) of a model that never saw the held-out ratings.
+
+    Each user with two ratings or more gives the newest (ties: lowest recipe id) for the
+    test.  ``mean_rmse`` is the error of predicting the training mean.  Held-out recipes that
+    no training row has are left out; a split without rows has null errors.
+    """
+    spark = ratings_latest.sparkSession
+    newest = (ratings_latest.groupBy("user_id")
+              .agg(F.count("*").alias("n"), F.max_by("recipe_id", F.struct(
+                  "rated_at", F.negative("recipe_id"))).alias("recipe_id"))
+              .where(F.col("n") >= 2).select("user_id", "recipe_id"))
+    kept = checkpointed(ratings_latest.join(newest, ["user_id", "recipe_id"], "left_anti"))
+    splits = spark.createDataFrame([("train",), ("test",)], "split string")
+    if kept.isEmpty():
+        return splits.select("split", F.lit(0).cast("bigint").alias("pairs"),
+                             *[F.lit(None).cast("double").alias(c) for c in ("rmse", "mean_rmse")])
+    index = user_index(kept)
+    model, data = fit(kept, index)
+    held = (ratings_latest.join(newest, ["user_id", "recipe_id"], "left_semi").join(index, "user_id")
+            .select("user_id", "user_index", "recipe_id", F.col("rating").cast("float").alias("rating")))
+    rows = (model.transform(data).withColumn("split", F.lit("train"))
+            .unionByName(model.transform(held).withColumn("split", F.lit("test")))
+            .withColumn("mean", kept.agg(F.avg("rating")).scalar()))
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col("rating").cast("double") - F.col(guess), F.lit(2.0))))
+    errors = rows.groupBy("split").agg(F.count("*").alias("pairs"), error("prediction").alias("rmse"),
+                                       error("mean").alias("mean_rmse"))
+    return splits.join(errors, "split", "left").select(
+        "split", F.coalesce("pairs", F.lit(0).cast("bigint")).alias("pairs"), "rmse", "mean_rmse")
+
+
 # Jobs ---------------------------------------------------------------------------
 
 def retrain_recommender_job(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +163,7 @@ def retrain_recommender_job(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_all_users_job(spark: SparkSession, root: str) -> DataFrame:
     model, index = saved_model(spark, root)
-    recs = top_k_sorted(model.recommendForAllUsers(K))
+    recs = top_k_sorted(settle_ties(model.recommendForAllUsers(K), model))
     return recs.join(index, "user_index").select("user_id", "user_index", "rank", "recipe_id",
                                                  "score")
 
@@ -117,6 +173,12 @@ def recommend_for_users_job(spark: SparkSession, root: str) -> DataFrame:
     users = (distinct_events(read_table(spark, root, "chat_events"), "postback")
              .select("user_id").distinct())
     subset = index.join(users, "user_id")
-    recs = top_k_sorted(model.recommendForUserSubset(subset.select("user_index"), K))
+    recs = top_k_sorted(settle_ties(
+        model.recommendForUserSubset(subset.select("user_index"), K), model))
     return recs.join(subset, "user_index").select("user_id", "rank", "recipe_id", "score")
 
+
+
+def evaluate_recommender_job(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the recommender on ratings held out of its training."""
+    return evaluate(checkpointed(latest(read_rating_logs(spark, root, quarantine=False))))

@@ -14,6 +14,9 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from mise.sources.store import table_exists
 
 WAREHOUSE_KEY = "spark.mise.warehouse"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -70,34 +73,37 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
-def _listing(spark: SparkSession, root: str) -> str:
-    """Names, sizes and modification times of the entries directly under ``root``."""
-    try:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(root)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        entries = sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
-                         for st in fs.listStatus(path))
-        return repr(entries)
-    except Exception:
-        return ""
-
-
-def input_tag(root: str, spark: SparkSession | None = None) -> str:
-    """A short folder name identifying an input root and its current files, so
-    outputs, stream checkpoints and models of different inputs never mix (a table
-    rewritten in place gets fresh ones)."""
-    clean = root.rstrip("/")
-    base = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(clean))
-    key = clean + (_listing(spark, clean) if spark is not None else "")
-    return f"{base}-{hashlib.sha1(key.encode()).hexdigest()[:10]}"
-
-
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's outputs under the shared folder."""
     return os.path.join(shared_dir(spark), "mise", *parts)
 
 
+def _input_files(spark: SparkSession, root: str) -> set[tuple[str, int, int]]:
+    """Path, size and modification time of every file under ``root`` (contents unread)."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select("path", "length", F.unix_micros("modificationTime")))
+    return {tuple(row) for row in files.collect()}
+
+
 def output_dir(spark: SparkSession, root: str, *parts: str) -> str:
-    """A job's output folder for the input tables under ``root``."""
-    return job_dir(spark, input_tag(root, spark), *parts)
+    """A job's output folder for the input tables under ``root``.
+
+    Files added to the tables keep the folder, so stream checkpoints, histories and stores
+    continue from where they stopped.  If a file read earlier was replaced or removed,
+    what was derived from it no longer holds, and a new folder starts empty.  The files
+    seen so far are kept in a small table beside the outputs.
+    """
+    clean = root.rstrip("/")
+    name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(clean))
+    home = job_dir(spark, f"{name}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}")
+    files, seen_path = _input_files(spark, clean), f"{home}/inputs"
+    seen = spark.read.parquet(seen_path).collect() if table_exists(spark, seen_path) else []
+    version = max((row.version for row in seen), default=0)
+    known = {(row.path, row.length, row.modified) for row in seen if row.version == version}
+    if not known <= files:
+        version, known = version + 1, set()
+    if files - known:
+        rows = [(version, *file) for file in sorted(files - known)]
+        (spark.createDataFrame(rows, "version int, path string, length bigint, modified bigint")
+         .coalesce(1).write.mode("append").parquet(seen_path))
+    return os.path.join(home, str(version), *parts)

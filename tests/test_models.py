@@ -3,10 +3,13 @@ word-vector minimum count and the exact seeded sample."""
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
@@ -107,3 +110,43 @@ def test_exact_sample(spark):
     c = [r.recipe_id for r in sample_exact(rows, 120, 2).collect()]
     assert len(a) == len(set(a)) == 120 and sorted(a) == sorted(b) and sorted(a) != sorted(c)
     assert sample_exact(rows, 2000, 1).count() == 500
+
+
+@pytest.mark.parametrize("blocks", [1, 2, 10])
+def test_tied_recipes_come_lowest_id_first(spark, blocks):
+    """Forty recipes with the same ratings from everyone tie; the five lowest ids win."""
+    rows = [(f"user{u}", item, 5) for u in range(6) for item in range(40)]
+    lat = spark.createDataFrame(rows, "user_id string, recipe_id int, rating int")
+    idx = spark.createDataFrame([(f"user{u}", u) for u in range(6)], "user_id string, user_index int")
+    model, _ = recommend.fit(lat, idx, blocks)
+    top = recommend.top_k_sorted(recommend.settle_ties(model.recommendForAllUsers(5), model)).collect()
+    assert sorted((r.user_index, r["rank"], r.recipe_id) for r in top) == [
+        (u, k + 1, k) for u in range(6) for k in range(5)]
+
+
+def test_evaluation_holds_out_each_users_newest_rating(spark):
+    rng = random.Random(8)
+    day = lambda n: dt.datetime(2026, 1, 1) + dt.timedelta(days=n)
+    rows = [(f"u{u}", item, 5 if item % 2 == u % 2 else 1, day(rng.randint(0, 20)))
+            for u in range(30) for item in range(20) if rng.random() < 0.7]
+    rows += [("once", 3, 5, day(1)), ("u1", 999, 5, day(99))]
+    lat = spark.createDataFrame(rows, "user_id string, recipe_id int, rating int, rated_at timestamp")
+    got = {r.split: r for r in recommend.evaluate(lat).collect()}
+    assert (got["train"].pairs, got["test"].pairs) == (len(rows) - 30, 29)
+    assert got["train"].rmse < got["train"].mean_rmse and math.isfinite(got["test"].rmse)
+    empty = {tuple(r) for r in recommend.evaluate(lat.where("false")).collect()}
+    assert empty == {("train", 0, None, None), ("test", 0, None, None)}
+
+
+def test_history_takes_only_new_log_days(spark, scratch):
+    def ratings(days):
+        return spark.createDataFrame(
+            [("u", d, 5, dt.datetime(2026, 1, d), dt.date(2026, 1, d)) for d in days],
+            "user_id string, recipe_id int, rating int, rated_at timestamp, log_day date")
+
+    path = f"{scratch}/history"
+    recommend.append_days(spark, path, ratings([1, 2]))
+    before = set(glob.glob(f"{path}/log_day=*/*.parquet"))
+    recommend.append_days(spark, path, ratings([1, 2, 3]))
+    after = set(glob.glob(f"{path}/log_day=*/*.parquet"))
+    assert before < after and spark.read.parquet(path).count() == 3

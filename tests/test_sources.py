@@ -7,6 +7,9 @@ import os
 
 from mise.plans.ratings import parse_logs
 from mise.sources.files import clean_word_list, read_rating_log_csv, read_word_list
+from mise.plans.collection import export_csv, read_csv
+from mise.session import output_dir
+from tests.fixtures import recipe_docs
 
 
 def test_daily_csv_logs_get_their_day_from_the_file_name(spark, scratch):
@@ -29,3 +32,22 @@ def test_word_lists_are_trimmed_and_distinct(spark, scratch):
         f.write("番茄\n番茄 \n\n  \n（大）番茄\n起司\n")
     got = sorted(r.entry for r in clean_word_list(read_word_list(spark, path, "dict")).collect())
     assert got == ["番茄", "起司", "（大）番茄"]
+
+
+def test_csv_keeps_texts_like_the_null_marker(spark, scratch):
+    docs = recipe_docs(spark, [{"recipe_id": "1", "description": "\\N", "author": "", "url": None},
+                               {"recipe_id": "2", "description": "\\\\x", "author": 'a "b",\nc', "url": "\\"}])
+    export_csv(docs, f"{scratch}/csv")
+    good, bad = read_csv(spark, f"{scratch}/csv")
+    assert bad.count() == 0 and sorted(good.collect()) == sorted(docs.collect())
+
+
+def test_outputs_continue_when_files_are_added(spark, scratch):
+    add = lambda name: spark.range(3).write.parquet(f"{scratch}/in/{name}.parquet")
+    add("one")
+    first = output_dir(spark, f"{scratch}/in", "x")
+    assert output_dir(spark, f"{scratch}/in", "x") == first
+    add("two")
+    assert output_dir(spark, f"{scratch}/in", "x") == first
+    spark.range(4).write.mode("overwrite").parquet(f"{scratch}/in/one.parquet")
+    assert output_dir(spark, f"{scratch}/in", "x") != first

@@ -134,4 +134,6 @@ def test_likes_and_views(spark):
 def test_entities_and_tags(spark):
     assert one(spark, decode_entities, ["a &amp; b &lt;c&gt; &#20013;&#x6587; &#128512; &bogus;"]) == [
         "a & b <c> 中文 😀 &bogus;"]
+    assert one(spark, decode_entities, ["&hellip;&eacute;&frac12;", "&#38;lt; &amp;lt;", "", None]) == [
+        "…é½", "&lt; &lt;", "", None]
     assert one(spark, text, ["<p>x &copy; <b>y</b></p>"]) == ["x © y"]
