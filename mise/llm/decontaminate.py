@@ -2,15 +2,15 @@
 
 An item has leaked when a passage of a document is within 10 per cent of the item's length
 in edits (insertions, deletions and changes of bytes, after lower-casing A-Z and reducing
-white space to single spaces).
+white space to single spaces).  Every such passage is found, wherever its edits lie:
 
-1. Three consecutive words shared with an item align the two and give an item-sized window
-   of the document.  An item with a quarter of its words edited still has three in a row.
-2. Random walks embed window and item so that few edits become few differing positions
-   (Chakraborty, Goldenberg and Koucky).  Each of 32 hash keys samples two positions; a
-   window with no key in common with its item is dropped.  Windows at the edit limit keep
-   a key with a probability of 0.95 or more.
-3. The exact edit distance between the item and the window's surroundings decides.
+1. An item that may have k edits is cut into more than k pieces.  Edits cannot reach all of
+   them, so a leak holds at least one piece unchanged.  Pieces have 8 bytes or more, those
+   of items under 64 bytes 4 or more; no word boundary is needed.
+2. The same count holds for any grouping: some group of n pieces has fewer than n edits, and
+   so has some pair within it.  A place with an unchanged piece is dropped unless the pair
+   around it has at most one edit and its group of four or six at most three or five.
+3. The exact edit distance between the item and the surroundings decides.
 
 Items of fewer than five words, null ones included, are too short to tell a leak from
 chance and match nothing.  Null and empty documents hold no item.  The items are taken in
@@ -20,60 +20,27 @@ blocks, each broadcast to one pass over the documents.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.llm.blocks import mix, text_blocks, utf8
-from mise.llm.shingles import ngrams, words
+from mise.llm.blocks import text_blocks, utf8
 
 EDITS = 10  # per cent of the item's length
-SEED_WORDS, LEAST_WORDS = 3, 5
-WALKS, KEYS_PER_WALK, SAMPLED = 4, 8, 2
+LEAST_WORDS = 5
 ITEM_BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
+STRETCH = 1 << 16  # places looked up at once
+MARGIN = 128  # zeros around a block of texts, more than any group of pieces reaches
 FOUND = "doc_id long, item_id long, edits int, item_length int"
 
-
-@lru_cache(maxsize=16)
-def _moves(walk: int, chunk: int) -> np.ndarray:
-    """The random bits of 4096 steps of a walk, for each byte."""
-    step = np.arange(chunk * 4096, (chunk + 1) * 4096, dtype=np.uint64)[:, None]
-    keys = np.uint64((walk << 60) + 1) + (step << np.uint64(8)) + np.arange(256, dtype=np.uint64)
-    return (mix(keys) & np.uint64(1)).astype(np.int64)
-
-
-def embed(rows: np.ndarray, steps: int, walk: int) -> np.ndarray:
-    """Random-walk embedding of byte strings (rows padded with 0), one column per string.
-
-    At each step the byte under a string's pointer is copied out, and a random bit that
-    depends on the step and the byte says whether the pointer moves on.
-    """
-    flat, width = rows.ravel(), rows.shape[1]
-    at = np.arange(len(rows)) * width
-    last = at + width - 1
-    out = np.zeros((steps, len(rows)), np.uint8)
-    for step in range(steps):
-        out[step] = here = flat[at]
-        at += _moves(walk, step >> 12)[step & 4095][here]
-        np.minimum(at, last, out=at)
-    return out
-
-
-def hash_keys(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The 32 keys of each row: a few positions of each walk, spread over the row's length."""
-    keys = []
-    steps = 2 * int(lengths.max(initial=1))
-    for walk in range(WALKS):
-        places = np.random.default_rng(walk).random((KEYS_PER_WALK, SAMPLED))
-        embedded = embed(rows, steps, walk)
-        at = (places[None] * 2 * lengths[:, None, None]).astype(np.int64)
-        sampled = embedded[at, np.arange(len(rows))[:, None, None]].astype(np.uint64)
-        keys.append((sampled << (np.arange(SAMPLED, dtype=np.uint64) * np.uint64(8))).sum(axis=2))
-    return np.concatenate(keys, axis=1)
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[65:91] += 32
+_PLAIN[9:14] = 32
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_ONE = np.uint64(1)
 
 
 def edit_distance(item: bytes, passage: bytes) -> int:
@@ -95,79 +62,166 @@ def edit_distance(item: bytes, passage: bytes) -> int:
     return best
 
 
-def _padded(rows: list[bytes], width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(r.ljust(width, b"\0") for r in rows), np.uint8).reshape(-1, width)
+def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts in lower case with single spaces, between two margins, and their offsets."""
+    letters = _PLAIN[data]
+    space = letters == 32
+    after_space = np.concatenate([[True], space])
+    after_space[offsets] = True
+    keep = ~(space & after_space[:-1])
+    margin = np.zeros(MARGIN, np.uint8)
+    kept = np.concatenate([[0], np.cumsum(keep)])
+    return np.concatenate([margin, letters[keep], margin]), kept[offsets] + MARGIN
+
+
+def _grams(flat: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one integer (a view)."""
+    return np.ndarray((len(flat) - 7,), "<u8", flat, strides=(1,))
+
+
+def _mask(width: np.ndarray | int) -> np.ndarray:
+    """Selects the first ``width`` (1 to 8) bytes of a gram."""
+    return np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - np.asarray(width, np.uint64) * np.uint64(8))
+
+
+def _cuts(length: int) -> list[int]:
+    """Bounds of an item's pieces: an even number of them, more than its edits."""
+    pieces = (length * EDITS // 100 + 2) // 2 * 2
+    return [length * k // pieces for k in range(pieces + 1)]
 
 
 class ItemIndex:
-    """A block of items with their word triples and hash keys."""
+    """A block of items with their pieces, pairs of pieces and groups of pairs."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        data, offsets = utf8(pa.array([text for _, text in items], pa.large_string()))
-        starts, ends, hashes, first = words(data, offsets)
-        raw = data.tobytes().lower()
-        self.ids, self.texts, seeds, owners, places = [], [], [], [], []
-        for (item_id, _), a, b in zip(items, first[:-1], first[1:], strict=True):
-            if b - a < LEAST_WORDS:
+        self.ids, self.texts = [], []
+        pieces, groups = [], []
+        begin = MARGIN
+        for item_id, text in items:
+            words = text.encode().lower().split()
+            if len(words) < LEAST_WORDS:
                 continue
-            sizes = ends[a:b] - starts[a:b] + 1
-            seeds.append(ngrams(hashes[a:b], SEED_WORDS))
-            places.append((np.cumsum(sizes) - sizes)[:len(seeds[-1])])
-            owners.append(np.full(len(seeds[-1]), len(self.ids)))
+            item = b" ".join(words)
+            cuts = _cuts(len(item))
+            pairs = len(cuts) // 2
+            width = min(8, len(item) // (2 * pairs))
+            parts = max(1, pairs // 2)
+            bounds = [2 * (pairs * k // parts) for k in range(parts + 1)]
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                for k in range(a, b):
+                    other = k ^ 1
+                    pieces.append((len(self.ids), len(groups), width, begin, cuts[k], cuts[other], cuts[other + 1]))
+                groups.append((begin + cuts[a], cuts[a], cuts[b] - cuts[a], b - a - 1))
             self.ids.append(item_id)
-            self.texts.append(b" ".join(raw[s:e] for s, e in zip(starts[a:b], ends[a:b], strict=True)))
+            self.texts.append(item)
+            begin += len(item)
         if self.ids:
-            order = np.argsort(seeds := np.concatenate(seeds), kind="stable")
-            self.seeds, self.owners, self.places = seeds[order], np.concatenate(owners)[order], np.concatenate(places)[order]
-            self.lengths = np.array([len(t) for t in self.texts])
-            self.keys = np.concatenate([
-                hash_keys(_padded([t], len(t) + 1), np.array([len(t)])) for t in self.texts])
-            self.filter = np.zeros(1 << FILTER_BITS, bool)
-            self.filter[self.seeds >> np.uint64(64 - FILTER_BITS)] = True
-
-    def _aligned(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers with a triple of an item, and the triple's place in the index."""
-        at = np.flatnonzero(self.filter[grams >> np.uint64(64 - FILTER_BITS)])
-        low, high = (np.searchsorted(self.seeds, grams[at], side) for side in ("left", "right"))
-        count = high - low
-        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-        return np.repeat(at, count), place
+            self._build(np.array(pieces), np.array(groups))
+
+    def _build(self, pieces: np.ndarray, groups: np.ndarray) -> None:
+        self.lengths = np.array([len(t) for t in self.texts])
+        flat = np.frombuffer(bytes(MARGIN) + b"".join(self.texts) + bytes(MARGIN), np.uint8)
+        at, self.group_places, self.group_sizes, self.group_edits = groups.T
+        # One bit for each place of a group, by the last five bits of the letter there.
+        self.letters = np.zeros(len(groups) * 32, np.uint64)
+        step = np.arange(self.group_sizes.sum()) - np.repeat(np.cumsum(self.group_sizes) - self.group_sizes, self.group_sizes)
+        letter = flat[np.repeat(at, self.group_sizes) + step] & 31
+        np.bitwise_or.at(self.letters, np.repeat(np.arange(len(groups)) * 32, self.group_sizes) + letter,
+                         _ONE << step.astype(np.uint64))
+
+        grams = _grams(flat)
+        widths, begin, place, start, end = pieces.T[2:]
+        seeds = grams[begin + place] & _mask(widths)
+        order = np.lexsort((seeds, widths))
+        self.owners, self.groups, widths, begin, self.places, start, end = pieces[order].T
+        self.seeds = seeds[order]
+        # The pair's other piece in two halves: with one edit, the near half is in its place
+        # or the far half is, give or take one.
+        half = start + (end - start) // 2
+        follows = start > self.places
+        near, near_end = np.where(follows, start, half), np.where(follows, half, end)
+        far, far_end = np.where(follows, half, start), np.where(follows, end, half)
+        self.halves = [(a - self.places, grams[begin + a] & _mask(b - a), _mask(b - a))
+                       for a, b in ((near, near_end), (far, far_end))]
+        self.widths = []
+        for width, a, b in zip(*_runs(widths), strict=True):
+            known = np.zeros(1 << FILTER_BITS, bool)
+            known[self._slot(self.seeds[a:b])] = True
+            self.widths.append((_mask(width), known, a, b))
+
+    @staticmethod
+    def _slot(grams: np.ndarray) -> np.ndarray:
+        return (grams * _SPREAD) >> np.uint64(64 - FILTER_BITS)
+
+    def _places(self, flat: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of a block of texts that hold a piece, and the piece's number."""
+        grams = _grams(flat)
+        for mask, known, first, last in self.widths:
+            seeds = self.seeds[first:last]
+            for begin in range(MARGIN, len(flat) - MARGIN, STRETCH):
+                some = grams[begin:min(begin + STRETCH, len(flat) - MARGIN)] & mask
+                at = np.flatnonzero(known[self._slot(some)])
+                low, high = (np.searchsorted(seeds, some[at], side) for side in ("left", "right"))
+                count = high - low
+                piece = np.arange(count.sum()) + np.repeat(first + low - np.cumsum(count) + count, count)
+                at = np.repeat(at + begin, count)
+                alike = self._paired(grams, at, piece)
+                yield at[alike], piece[alike]
+
+    def _paired(self, grams: np.ndarray, at: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether the other piece of the pair may be there with at most one edit."""
+        (near, near_gram, near_mask), (far, far_gram, far_mask) = ([x[piece] for x in half] for half in self.halves)
+        alike = (grams[at + near] & near_mask) == near_gram
+        for shift in (-1, 0, 1):
+            alike |= (grams[at + far + shift] & far_mask) == far_gram
+        return alike
+
+    def _grouped(self, flat: np.ndarray, at: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether the piece's group may be there with fewer edits than pieces: the edit
+        distance of ``edit_distance``, for all places side by side."""
+        group = self.groups[piece]
+        size, edits = self.group_sizes[group], self.group_edits[group]
+        at = at - self.places[piece] + self.group_places[group] - edits
+        row, last = group * 32, (size - 1).astype(np.uint64)
+        up, down = np.full(len(at), 0xFFFFFFFFFFFFFFFF, np.uint64), np.zeros(len(at), np.uint64)
+        now, best = size.copy(), size.copy()
+        for step in range(int((size + 2 * edits).max(initial=0))):
+            same = self.letters[row + (flat[np.minimum(at + step, len(flat) - 1)] & 31)]
+            zero = (((same & up) + up) ^ up) | same | down
+            more, less = down | ~(zero | up), up & zero
+            now += ((more >> last) & _ONE).astype(np.int64) - ((less >> last) & _ONE).astype(np.int64)
+            np.minimum(best, now, out=best)
+            more, less = more << _ONE, less << _ONE
+            up, down = less | ~(zero | more), more & zero
+        return best <= edits
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
         """(text number, item id, edits, item length) of each item that leaked into a text."""
-        data, offsets = utf8(texts)
-        starts, ends, hashes, first = words(data, offsets)
-        at, place = self._aligned(ngrams(hashes, SEED_WORDS))
-        text = np.searchsorted(first, at, side="right") - 1
-        inside = at + SEED_WORDS <= first[text + 1]
-        at, place, text = at[inside], place[inside], text[inside]
-        passages: dict[int, bytes] = {}
-        begin = -self.places[place]
-        for number, first_hit, end_hit in zip(*_runs(text), strict=True):
-            a, b = first[number], first[number + 1]
-            raw = data[offsets[number]:offsets[number + 1]].tobytes().lower()
-            bounds = zip(starts[a:b] - offsets[number], ends[a:b] - offsets[number], strict=True)
-            passages[int(number)] = b" ".join(raw[s:e] for s, e in bounds)
-            sizes = ends[a:b] - starts[a:b] + 1
-            begin[first_hit:end_hit] += (np.cumsum(sizes) - sizes)[at[first_hit:end_hit] - a]
+        flat, offsets = plain(*utf8(texts))
+        found = list(self._places(flat))
+        if not found:
+            return []
+        at, piece = (np.concatenate(part) for part in zip(*found, strict=True))
+        alike = self._grouped(flat, at, piece)
+        at, piece = at[alike], piece[alike]
+        text, item, start = np.searchsorted(offsets, at, side="right") - 1, self.owners[piece], at - self.places[piece]
+        order = np.lexsort((start, item, text))
+        text, item, start = text[order], item[order], start[order]
+        # Overlapping passages are searched as one.
+        fresh = np.ones(len(start), bool)
+        fresh[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(start) > self.lengths[item[1:]])
+        first = np.flatnonzero(fresh)
+        last = np.append(first[1:], len(start))[:len(first)] - 1
         best: dict[tuple[int, int], int] = {}
-        windows = np.unique(np.stack([text, self.owners[place], begin], axis=1), axis=0)
-        for number, item, start in self._alike(passages, windows):
-            size = int(self.lengths[item])
+        for number, owner, a, b in zip(*(x.tolist() for x in (text[first], item[first], start[first], start[last])),
+                                       strict=True):
+            size = int(self.lengths[owner])
             limit = size * EDITS // 100
-            edits = edit_distance(self.texts[item], passages[number][max(0, start - limit):start + size + limit])
+            passage = flat[max(offsets[number], a - limit):min(offsets[number + 1], b + size + limit)].tobytes()
+            edits = edit_distance(self.texts[owner], passage)
             if edits <= limit:
-                best[number, item] = min(edits, best.get((number, item), edits))
-        return [(number, self.ids[item], edits, int(self.lengths[item])) for (number, item), edits in best.items()]
-
-    def _alike(self, passages: dict[int, bytes], windows: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The (text, item, start) windows that share a hash key with their item."""
-        windows = windows[np.argsort(self.lengths[windows[:, 1]], kind="stable")]
-        for part in np.array_split(windows, len(windows) // 2048 + 1) if len(windows) else []:
-            lengths = self.lengths[part[:, 1]]
-            rows = _padded([passages[t][max(0, s):max(0, s + n)] for (t, _, s), n in
-                            zip(part.tolist(), lengths.tolist(), strict=True)], int(lengths.max()) + 1)
-            yield from part[(hash_keys(rows, lengths) == self.keys[part[:, 1]]).any(axis=1)].tolist()
+                best[number, owner] = min(edits, best.get((number, owner), edits))
+        return [(number, self.ids[owner], edits, int(self.lengths[owner])) for (number, owner), edits in best.items()]
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

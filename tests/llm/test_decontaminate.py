@@ -60,3 +60,39 @@ def test_leaks_are_found_and_clean_documents_left_alone(tables):
 def test_empty_tables(tables):
     docs, items = tables
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
+
+
+def _plain(text: str) -> bytes:
+    return b" ".join(text.encode().lower().split())
+
+
+def _edited(rng: random.Random, text: str, edits: int, evenly: bool) -> str:
+    """``text`` with so many letters changed, dropped or added."""
+    letters = list(text)
+    places = [len(text) * (2 * k + 1) // (2 * edits) for k in range(edits)] if evenly else rng.sample(range(len(text)), edits)
+    for place in places:
+        letters[place] = rng.choice(["", "x", letters[place] + "q"])
+    return "".join(letters)
+
+
+@pytest.mark.parametrize("evenly", [False, True])
+def test_every_leak_up_to_the_edit_limit_is_found(spark, evenly):
+    """Made-up items of 5 to 60 words with edits of 10 per cent of their length."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("aeionrstlkm") for _ in range(rng.randint(2, 9)))
+    items = [(k, " ".join(word() for _ in range(5 + k % 56))) for k in range(224)]
+    docs = [(k, f"{word()} {_edited(rng, text, len(text) // 10, evenly)}\n\n {word()}") for k, text in items]
+    found = {(r.doc_id, r.item_id): r.edits for r in find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(k, k): _brute_force(_plain(text), _plain(docs[k][1])) for k, text in items}
+
+
+def test_one_changed_letter_in_every_third_word_hides_nothing(spark):
+    """Made-up items of long words: few edits, yet no three neighbouring words stay whole."""
+    rng = random.Random(8)
+    items = [(k, " ".join("".join(rng.choice("aeionrstlkm") for _ in range(8)) for _ in range(30))) for k in range(40)]
+    docs = [(k, " ".join("x" + w[1:] if n % 3 == 2 else w for n, w in enumerate(text.split()))) for k, text in items]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(k, k, 10) for k in range(40)}
