@@ -12,9 +12,10 @@ white space to single spaces).  Every such passage is found, wherever its edits
    around it has at most one edit and its group of four or six at most three or five.
 3. The exact edit distance between the item and the surroundings decides.
 
-Items of fewer than five words, null ones included, are too short to tell a leak from
-chance and match nothing.  Null and empty documents hold no item.  The items are taken in
-blocks, each broadcast to one pass over the documents.
+Items of fewer than five words and fewer than 24 bytes, null ones included, are too short to
+tell a leak from chance and match nothing.  The bytes count for writing without spaces: 24 are
+eight Chinese, Japanese or Thai characters.  Null and empty documents hold no item.  The items
+are taken in blocks, each broadcast to one pass over the documents.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from mise.llm.blocks import text_blocks, utf8
 
 EDITS = 10  # per cent of the item's length
-LEAST_WORDS = 5
+LEAST_WORDS, LEAST_BYTES = 5, 24  # either is enough
 ITEM_BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
 STRETCH = 1 << 16  # places looked up at once
@@ -99,9 +100,9 @@ class ItemIndex:
         begin = MARGIN
         for item_id, text in items:
             words = text.encode().lower().split()
-            if len(words) < LEAST_WORDS:
-                continue
             item = b" ".join(words)
+            if len(words) < LEAST_WORDS and len(item) < LEAST_BYTES:
+                continue
             cuts = _cuts(len(item))
             pairs = len(cuts) // 2
             width = min(8, len(item) // (2 * pairs))

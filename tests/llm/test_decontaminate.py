@@ -96,3 +96,14 @@ def test_one_changed_letter_in_every_third_word_hides_nothing(spark):
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                        spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(k, k, 10) for k in range(40)}
+
+
+def test_items_without_spaces_are_found(spark):
+    """Made-up questions in Chinese, Japanese and Thai, copied whole or with one character changed."""
+    items = [(1, "水在標準大氣壓下加熱到攝氏一百度時會發生什麼變化"), (2, "日本で一番高い山は何という名前ですか"),
+             (3, "ประเทศไทยมีกี่จังหวัดในปัจจุบัน"), (4, "最長的河是哪條"), (5, "世界上最長的河")]
+    docs = [(1, "練習題：" + items[0][1] + "？請作答。"), (2, "問題" + items[1][1].replace("名前", "名称") + "。"),
+            (3, "ข้อสอบ" + items[2][1] + "ตอบ"), (4, "最長的河是哪條"), (5, "今天的天氣很好，我們一起去公園散步吧。")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3)}
