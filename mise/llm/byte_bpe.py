@@ -216,9 +216,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, ends array<int>")
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def decode(encoded: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by spaces), decoded (bytes)
-    for every row of ``encode``'s result.  Each text is checked against its offsets."""
+    for every row of ``encode``'s result, with its ids and ends when ``keep_ids`` is set.
+    Each text is checked against its offsets."""
+    kept = ["ids", "ends"] if keep_ids else []
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,9 +240,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     texts.append(text)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.string()),
-                     pa.array(texts, pa.binary())], names=["doc_id", "n_tokens", "ids_sha256", "decoded"])
+                     pa.array(texts, pa.binary()), *map(rows.column, kept)],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded", *kept])
 
-    return encoded.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
+    return encoded.mapInArrow(run, ", ".join(["doc_id long, n_tokens long, ids_sha256 string, decoded binary",
+                                              *(f"{name} array<int>" for name in kept)]))
 
 
 def load_ranks(folder: str | None = None) -> dict[bytes, int]:

@@ -7,6 +7,7 @@ import random
 
 import tiktoken
 
+import corpus_pipeline
 from mise.llm.byte_bpe import Encoder, decode, encode, load_ranks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,3 +42,14 @@ def test_round_trip_over_documents(spark, tiny_root):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
     assert decode(encode(docs.limit(0), ranks), ranks).count() == 0
+
+
+def test_last_stage_returns_ids_and_the_digest_of_what_they_decode_to(spark, tiny_root):
+    docs = spark.read.parquet(f"{tiny_root}/documents.parquet").limit(50)
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    library = _library(load_ranks())
+    rows = corpus_pipeline.encode_tokens(spark, docs, tiny_root).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert row.ids == library.encode_ordinary(texts[row.doc_id])
+        assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
