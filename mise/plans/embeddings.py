@@ -29,32 +29,21 @@ from mise.sources.tables import read_table
 
 DIM, WINDOW, MIN_COUNT, EPOCHS, SEED = 20, 3, 10, 100, 1
 NEIGHBOURS = 10
-# Corpus tokens per training partition; larger corpora train on more partitions.
-TOKENS_PER_PARTITION = 30_000
-MAX_PARTITIONS = 64
+# Parts of a corpus that are trained side by side and averaged after each epoch.  The vectors
+# depend on it, so it is one setting for every corpus and cluster.
+PARTITIONS = 10
 MAX_VOCABULARY = 2_000_000
 NEIGHBOUR_SCHEMA = "word string, rank int, neighbor string, similarity double"
 
 
-def word2vec(partitions: int = 1) -> Word2Vec:
+def word2vec(partitions: int = PARTITIONS) -> Word2Vec:
     return Word2Vec(vectorSize=DIM, windowSize=WINDOW, minCount=MIN_COUNT, maxIter=EPOCHS,
                     seed=SEED, numPartitions=partitions, inputCol="tokens", outputCol="vector")
 
 
-def training_partitions(sentences: DataFrame) -> int:
-    """Partitions for one fit: one per ``TOKENS_PER_PARTITION`` tokens (at least one).
-
-    Word2Vec trains partitions independently and averages them each epoch, so
-    small corpora stay on one partition (best accuracy) while large ones spread
-    out.  The count depends only on the corpus, so reruns reproduce the vectors.
-    """
-    tokens = sentences.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    return int(min(MAX_PARTITIONS, 1 + tokens // TOKENS_PER_PARTITION))
-
-
 def train_corpus(sentences: DataFrame, model_path: str) -> DataFrame:
     """Fit, save (overwriting) and return (word, count, vector) for one corpus."""
-    model = word2vec(training_partitions(sentences)).fit(sentences.select("tokens"))
+    model = word2vec().fit(sentences.select("tokens"))
     model.write().overwrite().save(model_path)
     counts = (sentences.select(F.explode("tokens").alias("word"))
               .groupBy("word").agg(F.count("*").alias("count")))

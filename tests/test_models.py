@@ -10,6 +10,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Word2VecModel
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
@@ -103,6 +104,16 @@ def test_word_vectors_keep_exactly_words_seen_ten_times(spark, scratch):
     assert all(all(math.isfinite(x) for x in r.vector) for r in vec)
 
 
+def test_training_is_divided_alike_at_every_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(embeddings, "EPOCHS", 1)
+    parts = set()
+    for size in (20, 8000):
+        corpus = spark.range(size).selectExpr("id as recipe_id", "split('番茄 蛋 起司 雞肉 番茄 蛋 起司 雞肉', ' ') as tokens")
+        embeddings.train_corpus(corpus, f"{scratch}/parts{size}")
+        parts.add(Word2VecModel.load(f"{scratch}/parts{size}").getNumPartitions())
+    assert parts == {embeddings.PARTITIONS}
+
+
 def test_exact_sample(spark):
     rows = spark.createDataFrame([(i, ["k"]) for i in range(500)], "recipe_id long, keywords array<string>")
     a = [r.recipe_id for r in sample_exact(rows, 120, 1).collect()]
