@@ -2,15 +2,18 @@
 
 Vectors are trained with MLlib's ``Word2Vec`` (20 dimensions, window 3, minimum
 count 10, 100 epochs, fixed seed) on the corpora as written and read back, and
-one model per corpus is saved under its name.  The vocabulary of a trained model
-is bounded by the minimum count, so neighbour search broadcasts the
-L2-normalised vector matrix (after checking its size) and scores each partition
-of query words against it with one NumPy matrix product per batch; no pair of
-words is ever materialised as a row.
+one model per corpus is saved under its name.
+
+Neighbour search keeps the vectors as a table.  Blocks of query words meet blocks of
+vectors, each pair of blocks is scored by one NumPy matrix product, and the best of all
+pairs are merged.  The exact search pairs all blocks.  The approximate one pairs only words
+that fall into the same bucket of some random projection, so its work per word follows the
+bucket size and not the vocabulary.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mise.operators.ranking import top_k
 from mise.plans.chat import distinct_events
 from mise.plans.corpora import CORPORA, written_corpora
 from mise.session import output_dir
@@ -32,8 +36,10 @@ NEIGHBOURS = 10
 # Parts of a corpus that are trained side by side and averaged after each epoch.  The vectors
 # depend on it, so it is one setting for every corpus and cluster.
 PARTITIONS = 10
-MAX_VOCABULARY = 2_000_000
-NEIGHBOUR_SCHEMA = "word string, rank int, neighbor string, similarity double"
+BLOCK_WORDS = 2000
+# Random projections, and words in a bucket of each on average.  Even among a million evenly
+# spread vectors, most near pairs share one of so many buckets.
+PROJECTIONS, BUCKET_WORDS = 24, 1000
 
 
 def word2vec(partitions: int = PARTITIONS) -> Word2Vec:
@@ -79,39 +85,81 @@ def saved_vectors(spark: SparkSession, root: str, corpus: str) -> DataFrame:
     return checkpointed(spark.read.parquet(f"{base}/vectors").where(F.col("corpus") == corpus))
 
 
+def _unit(vectors: DataFrame) -> DataFrame:
+    """(word, vector) with every vector scaled to length one; zero vectors stay zero."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    return vectors.select("word", "vector", length.alias("length")).select("word", F.transform(
+        "vector", lambda x: F.coalesce(F.try_divide(x.cast("double"), F.col("length")), F.lit(0.0))).alias("vector"))
+
+
+def _nearest_in_buckets(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The k most similar words among those in a query's buckets.  Both sides have
+    ``bucket, word, vector`` rows, with vectors of length one."""
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_WORDS).alias(name))
+
+    sizes = parts(queries, "query_parts").join(parts(vectors, "vector_parts"), "bucket")
+
+    def blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        return rows.join(sizes, "bucket").select(
+            "bucket", "word", "vector", F.pmod(F.xxhash64("word"), f"{own}_parts").alias(own),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_parts") - 1)).alias(other))
+
+    def score(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or known.empty:
+            return pd.DataFrame({"word": [], "neighbor": [], "similarity": []})
+        a, b = (np.array(side["vector"].tolist()) for side in (asked, known))
+        rough = a @ b.T
+        last = max(0, len(b) - k - 1)  # one more than k, as the word itself may be among them
+        row, col = np.nonzero(rough >= np.partition(rough, last, axis=1)[:, last, None] - 1e-9)
+        # Summed pair by pair, equal vectors tie exactly whatever block they are in.
+        found = pd.DataFrame({"word": asked["word"].to_numpy()[row], "neighbor": known["word"].to_numpy()[col],
+                              "similarity": (a[row] * b[col]).sum(axis=1)})
+        found = found[found["word"] != found["neighbor"]]
+        return found.sort_values(["similarity", "neighbor"], ascending=[False, True]).groupby("word").head(k)
+
+    keys = ["bucket", "query", "vector_part"]
+    asked = blocks(queries, "query", "vector").toDF("bucket", "word", "vector", "query", "vector_part")
+    known = blocks(vectors, "vector", "query").toDF("bucket", "word", "vector", "vector_part", "query")
+    pairs = (asked.groupBy(*keys).cogroup(known.groupBy(*keys))
+             .applyInPandas(score, "word string, neighbor string, similarity double")
+             .groupBy("word", "neighbor").agg(F.max("similarity").alias("similarity")))
+    return top_k(pairs, ["word"], [F.col("similarity").desc(), F.col("neighbor").asc()], k).select(
+        "word", "rank", "neighbor", "similarity")
+
+
 def nearest_words(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """For each query word, the k most cosine-similar other words (ties by word)."""
-    rows = vectors.select("word", "vector").limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary exceeds {MAX_VOCABULARY} words")
-    words = sorted(r["word"] for r in rows)
-    by_word = {r["word"]: r["vector"] for r in rows}
-    mat = np.array([by_word[w] for w in words], dtype=np.float64).reshape(len(words), DIM)
-    norms = np.linalg.norm(mat, axis=1)
-    unit = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
-    spark = queries.sparkSession
-    shared = spark.sparkContext.broadcast((words, unit))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocab, m = shared.value
-        pos = {w: i for i, w in enumerate(vocab)}
+    known = _unit(vectors).select(F.lit(0).cast("bigint").alias("bucket"), "word", "vector")
+    return _nearest_in_buckets(known.join(queries.select("word"), "word", "left_semi").select(*known.columns), known, k)
+
+
+def bucketed(vectors: DataFrame) -> DataFrame:
+    """(bucket, word, vector): each word once per random projection, in the bucket that its
+    sides of some random planes through the middle of all vectors name."""
+    bits = max(0, math.ceil(math.log2(max(1, vectors.count()) / BUCKET_WORDS)))
+    units = _unit(vectors)
+    means = dict(units.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col")).collect())
+    middle = np.array([means.get(place, 0.0) for place in range(DIM)])
+    planes = np.random.default_rng(SEED).normal(size=(PROJECTIONS if bits else 1, bits, DIM))
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            idx = [pos[w] for w in batch["word"] if w in pos]
-            if not idx:
+            if batch.empty:
                 continue
-            sims = m[idx] @ m.T
-            out = []
-            for row, qi in enumerate(idx):
-                s = sims[row]
-                s[qi] = -np.inf
-                # vocab is sorted, so a stable sort on -similarity breaks ties by word
-                order = np.argsort(-s, kind="stable")[:k]
-                for r, j in enumerate(order):
-                    if np.isfinite(s[j]):
-                        out.append((vocab[qi], r + 1, vocab[j], float(s[j])))
-            yield pd.DataFrame(out, columns=["word", "rank", "neighbor", "similarity"])
+            centred = np.array(batch["vector"].tolist()) - middle
+            for number, plane in enumerate(planes):
+                sides = (centred @ plane.T > 0) @ (1 << np.arange(bits, dtype=np.int64))
+                yield batch.assign(bucket=(number << bits) + sides.astype(np.int64))[["bucket", "word", "vector"]]
+
+    return units.mapInPandas(deal, "bucket long, word string, vector array<double>")
 
-    return queries.select("word").distinct().mapInPandas(score, NEIGHBOUR_SCHEMA)
+
+def approx_nearest_words(vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """For every word, its k most similar words among those that share a bucket with it."""
+    rows = checkpointed(bucketed(vectors))
+    return _nearest_in_buckets(rows, rows, k)
 
 
 # Jobs ---------------------------------------------------------------------------
@@ -129,6 +177,5 @@ def similar_words_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_similar_words_job(spark: SparkSession, root: str) -> DataFrame:
-    vectors = saved_vectors(spark, root, "ingredient")
-    return nearest_words(vectors.select("word"), vectors)
+    return approx_nearest_words(saved_vectors(spark, root, "ingredient"))
 

@@ -90,6 +90,21 @@ def test_nearest_words_equal_brute_force(spark):
             assert math.isclose(r.similarity, sims[j], rel_tol=1e-6, abs_tol=1e-9)
 
 
+def test_nearest_words_over_many_blocks_and_buckets(spark, monkeypatch):
+    """Small blocks change nothing in the exact search; buckets keep nine tenths of it."""
+    rng = np.random.default_rng(12)
+    table = spark.createDataFrame([(f"w{i:04d}", v.tolist()) for i, v in enumerate(rng.normal(size=(2000, embeddings.DIM)))],
+                                  "word string, vector array<float>").cache()
+    whole = {(r.word, r["rank"], r.neighbor) for r in embeddings.nearest_words(table, table).collect()}
+    monkeypatch.setattr(embeddings, "BLOCK_WORDS", 700)
+    assert {(r.word, r["rank"], r.neighbor) for r in embeddings.nearest_words(table, table).collect()} == whole
+    monkeypatch.setattr(embeddings, "BUCKET_WORDS", 250)
+    near = embeddings.approx_nearest_words(table).collect()
+    exact = {(word, neighbor) for word, _, neighbor in whole}
+    assert len(exact) == len(near) == 20000
+    assert len(exact & {(r.word, r.neighbor) for r in near}) >= 0.9 * len(exact)
+
+
 def test_word_vectors_keep_exactly_words_seen_ten_times(spark, scratch):
     rng = random.Random(2)
     common = ["番茄", "蛋", "起司", "雞肉"]
