@@ -25,17 +25,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mise.operators.indexing import dense_positions
 from mise.sources.store import checkpointed
 
 K, EVERY, SCALE, LARGEST = 20, 20, 64, 1 << 24
 SAMPLE = 4096  # vectors that the rotation is fitted to
 QUERY_BLOCK, BLOCK, STRIP, GROWTH = 4096, 16_384, 1024, 8
 
-_BLOCKS = "part int, number int, n int, longest double, ids binary, width int, vectors binary"
+_BLOCKS = "block long, edge double, ids binary, width int, vectors binary, least binary"
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -60,36 +60,21 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def _packed(width: int, size: int, threshold: str | None = None):
-    """Cuts sorted rows into blocks, stored in the narrowest type that holds the components.
-    ``n`` is a block's number of rows; a block of queries also carries their thresholds."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, kept, n = TaskContext.get().partitionId(), 0, [], 0
-
-        def block(rows: pa.Table) -> pa.RecordBatch:
-            values = _matrix(rows["vector"].combine_chunks(), width)
-            kind = next(t for t in (np.int8, np.int16, np.int32)
-                        if np.abs(values).max(initial=0) <= np.iinfo(t).max)
-            row = {"part": part, "number": number, "n": len(rows), "longest": rows["length"][0].as_py(),
-                   "ids": rows["vec_id"].to_numpy().tobytes(), "width": kind().itemsize,
-                   "vectors": values.astype(kind).tobytes()}
-            fields = [("part", pa.int32()), ("number", pa.int32()), ("n", pa.int32()), ("longest", pa.float64()),
-                      ("ids", pa.binary()), ("width", pa.int32()), ("vectors", pa.binary())]
-            if threshold:
-                row |= {"longest": rows["reach"][0].as_py(), "least": rows[threshold].to_numpy().tobytes()}
-                fields.append(("least", pa.binary()))
-            return pa.RecordBatch.from_pylist([row], schema=pa.schema(fields))
+def _blocked(rows: DataFrame, order: list[Column], size: int, width: int) -> DataFrame:
+    """``rows`` in blocks of ``size`` along ``order``, whatever the partitions are.  Vectors are
+    stored in the narrowest type that holds them; ``edge`` is the first row's length or reach."""
+    edge = "reach" if "reach" in rows.columns else "length"
 
-        for batch in batches:
-            kept.append(batch)
-            n += len(batch)
-            while n >= size:
-                rows = pa.Table.from_batches(kept)
-                yield block(rows.slice(0, size))
-                kept, n, number = rows.slice(size).to_batches(), n - size, number + 1
-        if n:
-            yield block(pa.Table.from_batches(kept))
-    return run
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.sort_by("position")
+        values = _matrix(table["vector"].combine_chunks(), width)
+        kind = next(t for t in (np.int8, np.int16, np.int32) if np.abs(values).max(initial=0) <= np.iinfo(t).max)
+        return pa.table({"block": table["block"][:1], "edge": table[edge][:1], "ids": [table["vec_id"].to_numpy().tobytes()],
+                         "width": pa.array([kind().itemsize], pa.int32()), "vectors": [values.astype(kind).tobytes()],
+                         "least": [table["least"].to_numpy().tobytes()]})
+
+    placed = dense_positions(rows, order).withColumn("block", F.expr(f"position div {size}"))
+    return checkpointed(placed.groupBy("block").applyInArrow(pack, _BLOCKS))
 
 
 def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
@@ -100,13 +85,10 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.svd(values, full_matrices=True)[2].T if len(values) else np.eye(width)
 
 
-def _stretched(blocks: DataFrame) -> DataFrame:
-    """Blocks with their place in the order of length and the stretch that it falls in."""
-    before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    heads = blocks.select("part", "number", "n").withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    steps = F.log(F.greatest(F.col("first") / BLOCK, F.lit(1.0))) / F.log(F.lit(float(GROWTH)))
-    stretch = F.when(F.col("first") < BLOCK, 0).otherwise(F.floor(steps) + 1)
-    return blocks.join(heads.select("part", "number", stretch.cast("int").alias("stretch")), ["part", "number"])
+def _stretch() -> Column:
+    """The stretch of the order of length that a block belongs to."""
+    return F.when(F.col("block") < 1, 0).otherwise(F.floor(F.log(F.col("block").cast("double")) / F.log(F.lit(
+        float(GROWTH))) + 1e-9) + 1)
 
 
 class Search:
@@ -200,21 +182,19 @@ def _blocked_queries(queries: DataFrame, best: DataFrame | None, width: int, k:
         queries = queries.join(weakest, queries["vec_id"] == weakest["query_id"], "left").withColumn(
             "least", F.coalesce(F.col("least").cast("double"), F.lit(float("-inf"))))
     reach = F.when(F.col("least") <= 0, 0.0).otherwise(F.col("least") / F.col("length") * (1 - 1e-9))
-    queries = queries.withColumn("reach", reach).select("vec_id", "vector", "length", "least", "reach")
-    return checkpointed(queries.repartitionByRange("reach", "vec_id").sortWithinPartitions("reach", "vec_id")
-                        .mapInArrow(_packed(width, QUERY_BLOCK, "least"), f"{_BLOCKS}, least binary"))
+    return _blocked(queries.withColumn("reach", reach), [F.col("reach"), F.col("vec_id")], QUERY_BLOCK, width)
 
 
 def _pairs(queries: DataFrame, blocks: DataFrame) -> DataFrame:
     """Pairs of a block of queries and a block of candidates that is long enough for it."""
-    q = queries.select(F.struct("part", "number").alias("q"), F.col("longest").alias("reach"))
-    c = blocks.select(F.struct("part", "number").alias("c"), "longest")
+    q = queries.select(F.col("block").alias("q"), F.col("edge").alias("reach"))
+    c = blocks.select(F.col("block").alias("c"), F.col("edge").alias("longest"))
     return checkpointed(q.join(c, F.col("longest") >= F.col("reach")).select("q", "c"))
 
 
-def _side(blocks: DataFrame, pairs: DataFrame, side: str, columns: list[str], tasks: int) -> DataFrame:
+def _side(blocks: DataFrame, pairs: DataFrame, side: str, tasks: int) -> DataFrame:
     """A copy of each block for each of its pairs, dealt out by pair."""
-    rows = blocks.select(F.struct("part", "number").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])
+    rows = blocks.select(F.col("block").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("ids", "width", "vectors", "least")])
     return rows.join(pairs, side).repartition(tasks, "q", "c")
 
 
@@ -222,26 +202,20 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFram
     """query_id, rank, vec_id and score: for each row of ``queries``, the ``k`` rows of
     ``vectors`` with other ids and the highest inner products, ties to the smaller id.  Both
     tables have the columns of ``whole_vectors``."""
-    spark = vectors.sparkSession
     width = max(1, vectors.unionByName(queries).agg(F.max(F.size("vector"))).first()[0] or 0)
     turn = _rotation(vectors, width)
-    order = [F.desc("length"), F.col("vec_id")]
-    blocks = checkpointed(_stretched(checkpointed(
-        vectors.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_packed(width, BLOCK), _BLOCKS))))
-    columns = ["ids", "width", "vectors"]
+    blocks = _blocked(vectors.withColumn("least", F.lit(0.0)), [F.desc("length"), F.col("vec_id")], BLOCK, width)
     first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = None
-    for stretch in range((blocks.agg(F.max("stretch")).first()[0] or 0) + 1):
+    for stretch in range((blocks.agg(F.max(_stretch())).first()[0] or 0) + 1):
         asked = _blocked_queries(queries, best, width, k)
-        some = blocks.where(F.col("stretch") == stretch)
+        some = blocks.where(_stretch() == stretch)
         pairs = _pairs(asked, some)
         tasks = max(1, pairs.count())
-        met = _side(asked, pairs, "q", [*columns, "least"], tasks).join(_side(some, pairs, "c", columns, tasks), ["q", "c"])
+        met = _side(asked, pairs, "q", tasks).join(_side(some, pairs, "c", tasks), ["q", "c"])
         found = met.drop("q", "c").mapInArrow(_searched(turn, k), _FOUND)
         found = found if best is None else found.unionByName(best.drop("rank"))
         best = checkpointed(found.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k))
-    if best is None:
-        best = spark.createDataFrame([], f"{_FOUND}, rank int")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
