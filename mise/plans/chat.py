@@ -8,11 +8,10 @@ vocabulary and the five theme lists), which are broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.functions.text import int_id, trim_ws
-from mise.operators.joins import broadcast_if_small
 from mise.operators.ranking import top_k
 from mise.plans.matching import match_recipes_job
 from mise.session import output_dir
@@ -42,22 +41,29 @@ def theme_names(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(enumerate(THEMES)), "theme int, theme_name string")
 
 
+def routed(texts: DataFrame, codes: DataFrame) -> DataFrame:
+    """``texts`` with ``route``: help, membership, theme_menu, theme, ingredient or unknown."""
+    vocab = codes.select(F.col("ingredient").alias("text"), F.lit(True).alias("_known")).distinct()
+    return (texts.join(vocab, "text", "left")
+            .withColumn("route", F.when(F.col("text") == HELP, "help")
+                        .when(F.col("text") == MEMBERSHIP, "membership")
+                        .when(F.col("text") == THEME_MENU, "theme_menu")
+                        .when(F.col("text").isin(THEMES), "theme")
+                        .when(F.col("_known"), "ingredient")
+                        .otherwise("unknown")).drop("_known"))
+
+
 def classify(texts: DataFrame, codes: DataFrame) -> DataFrame:
-    """Route each text event: help, membership, theme_menu, theme, ingredient or unknown."""
-    vocab = broadcast_if_small(codes.select(F.col("ingredient").alias("text")).distinct()
-                               .withColumn("known", F.lit(True)))
+    """Route each text event; theme messages carry the theme's number."""
     theme = F.array_position(F.array(*[F.lit(t) for t in THEMES]), F.col("text"))
-    routed = texts.join(vocab, "text", "left").select(
-        "event_id", "user_id", "text",
-        F.when(F.col("text") == HELP, "help")
-        .when(F.col("text") == MEMBERSHIP, "membership")
-        .when(F.col("text") == THEME_MENU, "theme_menu")
-        .when(theme > 0, "theme")
-        .when(F.col("known"), "ingredient")
-        .otherwise("unknown").alias("route"),
-        F.when(theme > 0, (theme - 1).cast("int")).alias("theme"),
-    )
-    return routed
+    return routed(texts, codes).select("event_id", "user_id", "text", "route",
+                                       F.when(theme > 0, (theme - 1).cast("int")).alias("theme"))
+
+
+def unknown_texts(events: DataFrame, codes: DataFrame) -> DataFrame:
+    """The distinct texts that the bot cannot answer."""
+    texts = events.where((F.col("kind") == "text") & F.col("text").isNotNull()).select("text").distinct()
+    return routed(texts, codes).where(F.col("route") == "unknown").select("text")
 
 
 def theme_lists(groups: DataFrame, docs: DataFrame, k: int = 5) -> DataFrame:
@@ -75,13 +81,17 @@ def theme_lists(groups: DataFrame, docs: DataFrame, k: int = 5) -> DataFrame:
                     "recipe_name", "img_url"))
 
 
+def feedback_recipe(payload: Column) -> Column:
+    """The recipe id of a well-formed feedback payload, else null."""
+    rid = F.when(payload.rlike(FEEDBACK_PAYLOAD), F.regexp_extract(payload, FEEDBACK_PAYLOAD, 1).try_cast("bigint"))
+    return F.when(rid <= INT32_MAX, rid)
+
+
 def decode_feedback(postbacks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split postback events into rating rows and rejects with a reason."""
     p = F.col("postback")
-    rid = F.regexp_extract(p, FEEDBACK_PAYLOAD, 1)
-    ok_shape = F.coalesce(p.rlike(FEEDBACK_PAYLOAD), F.lit(False))
-    rid_long = F.when(ok_shape, rid.try_cast("bigint"))
-    valid = ok_shape & rid_long.isNotNull() & (rid_long <= INT32_MAX)
+    rid_long = feedback_recipe(p)
+    ok_shape, valid = F.coalesce(p.rlike(FEEDBACK_PAYLOAD), F.lit(False)), rid_long.isNotNull()
     reason = (F.when(p.isNull(), "missing payload")
               .when(p == "", "empty payload")
               .when(~ok_shape, "payload is not <recipe id>_1 or <recipe id>_5")
@@ -125,11 +135,11 @@ def theme_recipes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def theme_replies_job(spark: SparkSession, root: str) -> DataFrame:
     texts = distinct_events(read_table(spark, root, "chat_events"), "text")
-    routed = classify(texts, read_table(spark, root, "ingredient_codes")).where(
+    themed = classify(texts, read_table(spark, root, "ingredient_codes")).where(
         F.col("route") == "theme")
     lists = theme_lists(read_table(spark, root, "recipe_groups"),
                         read_table(spark, root, "recipe_docs"))
-    return routed.join(F.broadcast(lists), "theme").select(
+    return themed.join(F.broadcast(lists), "theme").select(
         "event_id", "user_id", "theme", "rank", "recipe_id", "recipe_name", "img_url")
 
 

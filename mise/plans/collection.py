@@ -17,9 +17,9 @@ from mise.functions.counts import parse_likes, parse_views
 from mise.functions.text import trim_ws
 from mise.plans.catalog import write_catalog
 from mise.plans.extract import KEYED_COLUMNS, keyed_recipes, write_extracted
-from mise.session import output_dir
+from mise.session import output_dir, state_dir
 from mise.sources.store import checkpointed
-from mise.sources.tables import RECIPE_DOCS, read_table
+from mise.sources.tables import RECIPE_DOCS, read_table, table_path
 
 MERGE_COLUMNS = ["recipe_id", "subcategory_id", "recipe_name", "like_stat", "preview", "url",
                  "source"]
@@ -151,7 +151,7 @@ def export_recipes_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_images_job(spark: SparkSession, root: str) -> DataFrame:
-    store = output_dir(spark, root, "images")
+    store = state_dir(spark, table_path(root, "crawl_pages"), "images")
     ingest_new_images(spark, image_records(read_table(spark, root, "crawl_pages")), store)
     return checkpointed(spark.read.parquet(store))
 

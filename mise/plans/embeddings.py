@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from mise.operators.ranking import top_k
 from mise.plans.chat import distinct_events
 from mise.plans.corpora import CORPORA, written_corpora
-from mise.session import output_dir
+from mise.session import state_dir
 from mise.sources.store import checkpointed, table_exists
-from mise.sources.tables import read_table
+from mise.sources.tables import read_table, table_path
 
 DIM, WINDOW, MIN_COUNT, EPOCHS, SEED = 20, 3, 10, 100, 1
 NEIGHBOURS = 10
@@ -61,7 +61,7 @@ def train_corpus(sentences: DataFrame, model_path: str) -> DataFrame:
 def train_all(spark: SparkSession, root: str) -> DataFrame:
     """Train one model per corpus, the three fits running as concurrent Spark jobs."""
     sentences = written_corpora(spark, root)
-    base = output_dir(spark, root, "word2vec")
+    base = state_dir(spark, table_path(root, "recipe_docs"), "word2vec")
 
     def one(name: str) -> DataFrame:
         vec = checkpointed(train_corpus(sentences.where(F.col("corpus") == name), f"{base}/{name}"))
@@ -78,7 +78,7 @@ def train_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def saved_vectors(spark: SparkSession, root: str, corpus: str) -> DataFrame:
-    base = output_dir(spark, root, "word2vec")
+    base = state_dir(spark, table_path(root, "recipe_docs"), "word2vec")
     if not table_exists(spark, f"{base}/vectors"):
         train_all(spark, root)
     # Materialised: retraining rewrites the saved vectors.

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from mise.functions.text import trim_ws
 from mise.operators.ranking import latest_by
-from mise.session import output_dir
+from mise.session import state_dir
 from mise.sources.store import checkpointed, table_exists
-from mise.sources.tables import read_table
+from mise.sources.tables import read_table, table_path
 
 # A list of zero or more single-quoted strings: [], ['a'], ['a', 'b'].
 LIST_TEXT = r"^\[\s*('[^']*'(\s*,\s*'[^']*')*)?\s*\]\z"
@@ -80,6 +80,6 @@ def upsert_profiles(spark: SparkSession, decoded: DataFrame, target: str) -> Dat
 
 def ingest_profiles_job(spark: SparkSession, root: str) -> DataFrame:
     good, bad = decode_submissions(read_table(spark, root, "profiles"))
-    base = output_dir(spark, root, "profiles")
+    base = state_dir(spark, table_path(root, "profiles"), "profiles")
     bad.write.mode("overwrite").parquet(f"{base}/quarantine")
     return upsert_profiles(spark, good, f"{base}/profile")

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from mise.operators.ranking import top_k
 from mise.plans.chat import distinct_events
 from mise.plans.ratings import RATING_COLUMNS, latest, previous_day, read_rating_logs, user_index
-from mise.session import output_dir
+from mise.session import state_dir
 from mise.sources.store import checkpointed, folder_exists, table_exists
-from mise.sources.tables import read_table
+from mise.sources.tables import read_table, table_path
 
 RANK, ITERATIONS, REG, SEED = 10, 20, 0.1, 42
 K = 5
@@ -97,7 +97,7 @@ def top_k_sorted(recs: DataFrame, k: int = K) -> DataFrame:
 
 
 def _paths(spark: SparkSession, root: str) -> dict[str, str]:
-    base = output_dir(spark, root, "recommender")
+    base = state_dir(spark, table_path(root, "rating_log"), "recommender")
     return {"history": f"{base}/history", "model": f"{base}/model", "index": f"{base}/user_index"}
 
 

@@ -78,32 +78,39 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "mise", *parts)
 
 
-def _input_files(spark: SparkSession, root: str) -> set[tuple[str, int, int]]:
-    """Path, size and modification time of every file under ``root`` (contents unread)."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", "length", F.unix_micros("modificationTime")))
-    return {tuple(row) for row in files.collect()}
+def _home(path: str) -> str:
+    """A folder name that is readable and differs for every input path."""
+    clean = path.rstrip("/")
+    name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(clean))
+    return f"{name}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}"
 
 
 def output_dir(spark: SparkSession, root: str, *parts: str) -> str:
-    """A job's output folder for the input tables under ``root``.
+    """The folder of a job's output, written anew by each run, for the tables under ``root``."""
+    return job_dir(spark, _home(root), *parts)
+
 
-    Files added to the tables keep the folder, so stream checkpoints, histories and stores
-    continue from where they stopped.  If a file read earlier was replaced or removed,
-    what was derived from it no longer holds, and a new folder starts empty.  The files
-    seen so far are kept in a small table beside the outputs.
+def state_dir(spark: SparkSession, source: str, *parts: str) -> str:
+    """The folder of a job that goes on from where it stopped, such as a stream or a history.
+
+    ``source`` is the path of the one table that the job's progress counts.  Files added to it
+    keep the folder.  If a file read earlier was replaced or removed, what was derived from it no
+    longer holds, and a new folder starts empty.  Other tables don't matter.  The files seen so
+    far are a table beside the outputs, compared with the present ones on the executors.
     """
-    clean = root.rstrip("/")
-    name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(clean))
-    home = job_dir(spark, f"{name}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}")
-    files, seen_path = _input_files(spark, clean), f"{home}/inputs"
-    seen = spark.read.parquet(seen_path).collect() if table_exists(spark, seen_path) else []
-    version = max((row.version for row in seen), default=0)
-    known = {(row.path, row.length, row.modified) for row in seen if row.version == version}
-    if not known <= files:
-        version, known = version + 1, set()
-    if files - known:
-        rows = [(version, *file) for file in sorted(files - known)]
-        (spark.createDataFrame(rows, "version int, path string, length bigint, modified bigint")
-         .coalesce(1).write.mode("append").parquet(seen_path))
+    home = job_dir(spark, _home(source))
+    keys = ["path", "length", "modified"]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source.rstrip("/"))
+             .select("path", "length", F.unix_micros("modificationTime").alias("modified")))
+    seen_path, version, fresh = f"{home}/inputs", 0, files
+    if table_exists(spark, seen_path):
+        seen = spark.read.parquet(seen_path)
+        version = seen.agg(F.max("version")).first()[0] or 0
+        known = seen.where(F.col("version") == version)
+        if known.join(files, keys, "left_anti").isEmpty():
+            fresh = files.join(known, keys, "left_anti")
+        else:
+            version += 1
+    if not fresh.isEmpty():
+        fresh.select(F.lit(version).alias("version"), *keys).write.mode("append").parquet(seen_path)
     return os.path.join(home, str(version), *parts)

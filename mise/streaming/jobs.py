@@ -15,19 +15,20 @@ redeliveries and late arrivals are accepted however late.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mise.operators.joins import broadcast_if_small
+from mise.operators.ranking import latest_by
+from mise.plans.attribution import COLUMNS, searches_before
 from mise.plans.catalog import recipe_facts, recipe_ingredient
 from mise.plans.chat import decode_feedback
 from mise.plans.matching import (MATCH_COLUMNS, MAX_BROADCAST_USERS, K, candidate_index,
                                  coded_names, name_candidates, rank_from_index, user_styles)
 from mise.plans.ratings import RATING_COLUMNS, parse_logs
-from mise.sources.store import checkpointed
+from mise.plans.visits import merge_visits, single_events
+from mise.sources.store import checkpointed, folder_exists
 from mise.sources.tables import SCHEMAS
 
 TOPIC_COLUMNS = ["event_id", "key", "value", "event_time"]
@@ -79,10 +80,6 @@ def to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     run(w, checkpoint)
 
 
-def per_batch(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    return write
-
-
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch to ``path/batch_id=<id>``, replacing a replayed batch."""
     df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
@@ -179,6 +176,78 @@ def decode_results(messages: DataFrame) -> DataFrame:
                     "i.subcategory", "i.image"))
 
 
+# Visits and answered searches ---------------------------------------------------------
+
+def store_visits(events: DataFrame, codes: DataFrame, store: str, checkpoint: str) -> None:
+    """Add what each batch knows of its users' visits to ``store``.
+
+    ``merge_visits`` over the whole store gives the visits.  They do not depend on how events
+    were cut into batches or in which order they came, and none waits for a later event.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_batch(merge_visits(single_events(batch, codes)), store, batch_id)
+
+    run(events.dropDuplicates(["event_id"]).writeStream.foreachBatch(write), checkpoint)
+
+
+PAIRS = ("event_id bigint, user_id string, recipe_id bigint, rating int, rated_at timestamp, search_id bigint, "
+         "ingredient string")
+SEARCHES = "event_id bigint, user_id string, ingredient string, event_time timestamp, day date"
+PRESSES = "event_id bigint, user_id string, recipe_id bigint, rating int, rated_at timestamp, day date"
+
+
+def _add_rows(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write rows by month and batch; a replayed batch replaces its earlier output."""
+    (df.withColumn("month", F.trunc("day", "month")).withColumn("batch_id", F.lit(batch_id)).repartition("month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch_id").parquet(path))
+
+
+def _rows_of_days(spark: SparkSession, path: str, columns: str, days: DataFrame, batch_id: int) -> DataFrame:
+    """Rows up to a batch for the (user_id, day) rows of ``days``; other months are not read."""
+    if not folder_exists(spark, path):  # no batch has had such rows yet
+        return spark.createDataFrame([], columns)
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    return (spark.read.schema(f"{columns}, month date, batch_id bigint").parquet(path)
+            .where(F.col("month").between(F.trunc(F.lit(first), "month"), F.lit(last)) & F.col("day").between(first, last)
+                   & (F.col("batch_id") <= batch_id))
+            .join(days, ["user_id", "day"], "left_semi"))
+
+
+def attribute_feedback(events: DataFrame, codes: DataFrame, store: str, checkpoint: str) -> None:
+    """Tie feedback presses to searches as both arrive, in any order.
+
+    Searches and presses are kept by month and day.  A batch looks again at the users it names, on its own
+    days and the days beside them, so a search that comes after its press still finds it, and the
+    work follows the batch, not the history.  ``attributed_feedback`` reads the result.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, batch = batch.sparkSession, checkpointed(batch)
+        names = codes.select(F.col("ingredient").alias("text")).distinct()
+        searched = batch.where(F.col("kind") == "text").join(names, "text", "left_semi").select(
+            "event_id", "user_id", F.col("text").alias("ingredient"), "event_time", F.to_date("event_time").alias("day"))
+        pressed = decode_feedback(batch.where(F.col("kind") == "postback"))[0].withColumn("day", F.to_date("rated_at"))
+        _add_rows(searched, f"{store}/searches", batch_id)
+        _add_rows(pressed, f"{store}/presses", batch_id)
+        touched = searched.select("user_id", "day").unionByName(pressed.select("user_id", "day"))
+        near = checkpointed(touched.select("user_id", F.explode(F.array(
+            F.date_sub("day", 1), "day", F.date_add("day", 1))).alias("day")).distinct())
+        pairs = spark.createDataFrame([], PAIRS)
+        if not near.isEmpty():
+            pairs = searches_before(_rows_of_days(spark, f"{store}/presses", PRESSES, near, batch_id),
+                                    _rows_of_days(spark, f"{store}/searches", SEARCHES, near, batch_id))
+        overwrite_batch(pairs, f"{store}/pairs", batch_id)
+
+    kept = events.where(F.col("kind").isin("text", "postback")).dropDuplicates(["event_id"])
+    run(kept.writeStream.foreachBatch(write), checkpoint)
+
+
+def attributed_feedback(spark: SparkSession, store: str) -> DataFrame:
+    """Each press with the latest search found for it in any batch."""
+    pairs = spark.read.schema(f"{PAIRS}, batch_id bigint").parquet(f"{store}/pairs")
+    # Every batch that looks at a press knows all searches that an earlier one knew.
+    return latest_by(pairs, ["event_id"], ["batch_id"]).select(*COLUMNS)
+
+
 # Rating logs ----------------------------------------------------------------------
 
 def ingest_logs(lines: DataFrame, history: str, quarantine: str, checkpoint: str) -> None:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.plans.matching import MATCH_COLUMNS
-from mise.session import output_dir
+from mise.plans.visits import merge_visits
+from mise.session import state_dir
 from mise.sources.tables import SCHEMAS, read_table, table_path
 from mise.streaming import jobs
 from mise.streaming.jobs import JSON_TIME, TOPIC_COLUMNS
@@ -29,34 +30,48 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_chat_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    base = output_dir(spark, root, "streams", "chat_events")
+    base = state_dir(spark, table_path(root, "chat_events"), "streams", "chat_events")
     jobs.copy_events(_events(spark, root), f"{base}/data", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/data")
 
 
 def publish_searches_job(spark: SparkSession, root: str) -> DataFrame:
-    base = output_dir(spark, root, "streams", "search_topic")
+    base = state_dir(spark, table_path(root, "chat_events"), "streams", "search_topic")
     jobs.publish_searches(_events(spark, root), read_table(spark, root, "ingredient_codes"),
                           f"{base}/data", f"{base}/checkpoint")
     return read_topic(spark, f"{base}/data")
 
 
 def publish_feedback_job(spark: SparkSession, root: str) -> DataFrame:
-    base = output_dir(spark, root, "streams", "feedback_topic")
+    base = state_dir(spark, table_path(root, "chat_events"), "streams", "feedback_topic")
     jobs.publish_feedback(_events(spark, root), f"{base}/data", f"{base}/checkpoint")
     return read_topic(spark, f"{base}/data")
 
 
 def ingest_feedback_ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    base = output_dir(spark, root, "streams", "feedback_ratings")
+    base = state_dir(spark, table_path(root, "chat_events"), "streams", "feedback_ratings")
     jobs.ingest_feedback(_events(spark, root), f"{base}/history", f"{base}/quarantine",
                          f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/history").select(
         "event_id", "user_id", "recipe_id", "rating", "rated_at")
 
 
+def chat_sessions_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's visits, with what was searched, left unanswered and liked in each."""
+    base = state_dir(spark, table_path(root, "chat_events"), "streams", "visits")
+    jobs.store_visits(_events(spark, root), read_table(spark, root, "ingredient_codes"), f"{base}/data", f"{base}/checkpoint")
+    return merge_visits(spark.read.parquet(f"{base}/data"))
+
+
+def search_feedback_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feedback presses with the search that each answers."""
+    base = state_dir(spark, table_path(root, "chat_events"), "streams", "search_feedback")
+    jobs.attribute_feedback(_events(spark, root), read_table(spark, root, "ingredient_codes"), f"{base}/data", f"{base}/checkpoint")
+    return jobs.attributed_feedback(spark, f"{base}/data")
+
+
 def _match_stream(spark: SparkSession, root: str) -> str:
-    base = output_dir(spark, root, "streams", "matches")
+    base = state_dir(spark, table_path(root, "chat_events"), "streams", "matches")
     jobs.match_stream(_events(spark, root), read_table(spark, root, "ingredient_codes"),
                       read_table(spark, root, "recipe_docs"), read_table(spark, root, "profiles"),
                       f"{base}/results", f"{base}/result_topic", f"{base}/checkpoint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mise.plans import (catalog, chat, detections, matching, profiles, ratings)
-from mise.plans import collection, corpora, extract
+from mise.plans import collection, corpora, corrections, extract, new_words
 from mise.plans.reference_sql import oracle_queries
 from mise.streaming import queries as streams
 from tests.compare import assert_same, duck
@@ -44,6 +44,10 @@ JOBS = {
     "publish_feedback": streams.publish_feedback_job,
     "ingest_feedback_ratings": streams.ingest_feedback_ratings_job,
     "match_search_stream": streams.match_search_stream_job,
+    "chat_sessions_stream": streams.chat_sessions_stream_job,
+    "search_feedback_stream": streams.search_feedback_stream_job,
+    "correct_searches": corrections.correct_searches_job,
+    "mine_dictionary_words": new_words.mine_dictionary_words_job,
 }
 
 SQL = oracle_queries()
@@ -63,7 +67,8 @@ def test_job_matches_reference_sql(spark, data_dir, name, scale):
 @pytest.mark.parametrize("name", ["match_recipes", "read_rating_logs", "feedback_to_ratings",
                                   "classify_messages", "top_detections", "recipe_popularity",
                                   "extract_keyed_recipes", "extract_flat_recipes", "listing_progress",
-                                  "ingredient_corpus", "result_cards"])
+                                  "ingredient_corpus", "result_cards", "correct_searches",
+                                  "mine_dictionary_words", "chat_sessions_stream", "search_feedback_stream"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     root = f"{data_dir}/odd"
     assert_same(JOBS[name](spark, root), duck(root, SQL[name]))

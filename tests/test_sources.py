@@ -8,7 +8,7 @@ import os
 from mise.plans.ratings import parse_logs
 from mise.sources.files import clean_word_list, read_rating_log_csv, read_word_list
 from mise.plans.collection import export_csv, read_csv
-from mise.session import output_dir
+from mise.session import state_dir
 from tests.fixtures import recipe_docs
 
 
@@ -45,9 +45,9 @@ def test_csv_keeps_texts_like_the_null_marker(spark, scratch):
 def test_outputs_continue_when_files_are_added(spark, scratch):
     add = lambda name: spark.range(3).write.parquet(f"{scratch}/in/{name}.parquet")
     add("one")
-    first = output_dir(spark, f"{scratch}/in", "x")
-    assert output_dir(spark, f"{scratch}/in", "x") == first
+    first = state_dir(spark, f"{scratch}/in", "x")
+    assert state_dir(spark, f"{scratch}/in", "x") == first
     add("two")
-    assert output_dir(spark, f"{scratch}/in", "x") == first
+    assert state_dir(spark, f"{scratch}/in", "x") == first
     spark.range(4).write.mode("overwrite").parquet(f"{scratch}/in/one.parquet")
-    assert output_dir(spark, f"{scratch}/in", "x") != first
+    assert state_dir(spark, f"{scratch}/in", "x") != first

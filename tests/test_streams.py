@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from mise.plans import matching
+from mise.plans.visits import merge_visits
 from mise.plans.chat import decode_feedback, distinct_events
 from mise.sources.tables import read_table
 from mise.streaming import jobs
+from mise.streaming import queries
+from tests import fixtures
 from tests.compare import spark_rows
 
 
@@ -52,3 +58,51 @@ def test_match_stream_equals_batch(spark, small_root, scratch):
     assert spark_rows(got) == spark_rows(matching.match_recipes_job(spark, small_root))
     decoded = jobs.decode_results(spark.read.schema("key string, value string").json(f"{scratch}/topic"))
     assert decoded.count() == got.count()
+
+
+def test_visits_and_answers_do_not_depend_on_batches(spark, small_root, scratch):
+    """Events land in random order, in four files read one by one, with a restart between."""
+    codes = read_table(spark, small_root, "ingredient_codes")
+    for parts in ([0, 1], [2, 3]):
+        os.makedirs(f"{scratch}/landing", exist_ok=True)
+        land(spark, small_root, scratch, 4, parts)
+        for _ in range(2):
+            stream = lambda: jobs.read_stream(spark, f"{scratch}/landing", "chat_events", 1)
+            jobs.store_visits(stream(), codes, f"{scratch}/visits", f"{scratch}/ck1")
+            jobs.attribute_feedback(stream(), codes, f"{scratch}/answers", f"{scratch}/ck2")
+    visits = merge_visits(spark.read.parquet(f"{scratch}/visits"))
+    assert spark_rows(visits) == spark_rows(queries.chat_sessions_stream_job(spark, small_root))
+    answers = jobs.attributed_feedback(spark, f"{scratch}/answers")
+    assert spark_rows(answers) == spark_rows(queries.search_feedback_stream_job(spark, small_root))
+
+
+STREAMS = ["read_chat_stream", "publish_searches", "publish_feedback", "ingest_feedback_ratings", "match_search_stream",
+           "chat_sessions_stream", "search_feedback_stream"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_go_on_when_another_table_is_replaced(spark, tiny_root, scratch, name):
+    """A run, new events, a replaced word list and profile table, another run: every row once.
+    The events are made up for the test."""
+    root = f"{scratch}/in"
+    os.makedirs(root)
+    for table in ("ingredient_codes", "recipe_docs", "profiles", "lexicon"):
+        shutil.copy(f"{tiny_root}/{table}.parquet", root)
+    at = dt.datetime(2026, 1, 5, 10, tzinfo=dt.timezone.utc)
+
+    def add(first: int) -> None:
+        rows = [(first, f"U{first}", "text", "番茄", None, None, at, at),
+                (first + 1, f"U{first}", "postback", None, "1000001_5", None, at + dt.timedelta(minutes=1), at)]
+        fixtures.table(spark, "chat_events", rows).coalesce(1).write.mode("append").parquet(f"{root}/chat_events.parquet")
+
+    def ids() -> list[int]:
+        return [r[0] for r in job(spark, root).select(job_key).collect()]
+
+    job, job_key = getattr(queries, f"{name}_job"), "user_id" if name == "chat_sessions_stream" else "event_id"
+    add(1)
+    before = ids()
+    add(11)
+    for table in ("lexicon", "profiles"):
+        os.utime(f"{root}/{table}.parquet", (1, 1))  # as if another file had taken its place
+    after = ids()
+    assert len(before) > 0 and len(after) == 2 * len(before) and set(before) < set(after)
