@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.functions.text import trim_ws
-from mise.operators.joins import broadcast_if_small
 from mise.operators.ranking import latest_by
 from mise.plans.chat import distinct_events
 from mise.plans.matching import coded_names, match, user_styles
@@ -57,7 +56,7 @@ def top_per_image(detections: DataFrame, logs: DataFrame) -> DataFrame:
 def photo_searches(events: DataFrame, top: DataFrame, codes: DataFrame) -> DataFrame:
     """One search per image event whose detected ingredient is a coded name."""
     images = distinct_events(events, "image").select("event_id", "user_id", "image_id")
-    known = broadcast_if_small(coded_names(codes).select("ingredient").distinct())
+    known = coded_names(codes).select("ingredient").distinct()
     return (images.join(top.select("image_id", "ingredient"), "image_id")
             .join(known, "ingredient", "left_semi"))
 

@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from mise.operators.joins import broadcast_if_small
 from mise.operators.ranking import latest_by
 from mise.plans.attribution import COLUMNS, searches_before
 from mise.plans.catalog import recipe_facts, recipe_ingredient
 from mise.plans.chat import decode_feedback
-from mise.plans.matching import (MATCH_COLUMNS, MAX_BROADCAST_USERS, K, candidate_index,
+from mise.plans.matching import (MATCH_COLUMNS, K, candidate_index,
                                  coded_names, name_candidates, rank_from_index, user_styles)
 from mise.plans.ratings import RATING_COLUMNS, parse_logs
 from mise.plans.visits import merge_visits, single_events
@@ -95,7 +94,7 @@ def copy_events(events: DataFrame, sink: str, checkpoint: str) -> None:
 def searches(events: DataFrame, codes: DataFrame, coded_only: bool) -> DataFrame:
     """Distinct text events whose exact text is an ingredient name."""
     names = coded_names(codes) if coded_only else codes
-    vocab = broadcast_if_small(names.select(F.col("ingredient").alias("text")).distinct())
+    vocab = names.select(F.col("ingredient").alias("text")).distinct()
     return (events.where(F.col("kind") == "text")
             .join(vocab, "text", "left_semi")
             .dropDuplicates(["event_id"]))
@@ -142,7 +141,6 @@ def match_stream(events: DataFrame, codes: DataFrame, docs: DataFrame, profiles:
                  results: str, topic: str, checkpoint: str) -> None:
     """Rank five recipes per arriving search; write rows and a result message per batch."""
     index, styles, facts = static_matcher(codes, docs, profiles)
-    index, styles = broadcast_if_small(index), broadcast_if_small(styles, MAX_BROADCAST_USERS)
     cards = facts.select("recipe_id", F.col("img_url").alias("image"),
                          F.get(F.col("subcategories"), 0).alias("subcategory"))
     found = searches(events, codes, coded_only=True).select(
