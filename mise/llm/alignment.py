@@ -44,8 +44,8 @@ from mise.sources.store import checkpointed
 FILE_A, FILE_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CHUNK = 64 << 10
 FAN = 16  # fragments joined at once
-BLOCK_BYTES = 8 << 20
-CACHED_WORDS = 400_000
+BLOCK_BYTES = 5 << 20
+CACHED_WORDS = 250_000
 
 #: A word begins at a space that follows another character than white space.
 _WORD = re.compile(r"(?<=\S)(?= )")

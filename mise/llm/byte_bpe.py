@@ -193,9 +193,10 @@ def _lists(values: list[list[int]]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], check: bool = False) -> DataFrame:
     """doc_id, ids and ends for every row: its token ids, and the byte at which each token
-    ends, so that any range of tokens can be decoded or traced to its place."""
+    ends, so that any range of tokens can be decoded or traced to its place.  With ``check`` the
+    ids are decoded again in the same pass, and decoded_sha256 is the digest of the result."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,24 +204,27 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         sizes = np.zeros(max(shared.value.values()) + 1, np.int64)
         for token, rank in shared.value.items():
             sizes[rank] = len(token)
+        spelled = {rank: token for token, rank in shared.value.items()} if check else {}
         for rows, texts in text_blocks(batches):
-            ids = _lists(encoder.encode(texts.to_pylist()))
+            found = encoder.encode(texts.to_pylist())
+            ids, digests = _lists(found), []
+            if check:
+                digests = [pa.array([hashlib.sha256(b"".join(map(spelled.__getitem__, some))).hexdigest() for some in found])]
             bounds, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
             total = np.concatenate([[0], np.cumsum(sizes[flat])])
             ends = total[1:] - np.repeat(total[bounds[:-1]], np.diff(bounds))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), ids,
-                 pa.ListArray.from_arrays(ids.offsets, pa.array(ends.astype(np.int32)))],
-                names=["doc_id", "ids", "ends"])
+                 pa.ListArray.from_arrays(ids.offsets, pa.array(ends.astype(np.int32))), *digests],
+                names=["doc_id", "ids", "ends", "decoded_sha256"][:3 + check])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, ends array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, ids array<int>, ends array<int>" + ", decoded_sha256 string" * check)
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False) -> DataFrame:
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by spaces), decoded (bytes)
-    for every row of ``encode``'s result, with its ids and ends when ``keep_ids`` is set.
-    Each text is checked against its offsets."""
-    kept = ["ids", "ends"] if keep_ids else []
+    for every row of ``encode``'s result.  Each text is checked against its offsets."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,11 +244,10 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False)
                     texts.append(text)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.string()),
-                     pa.array(texts, pa.binary()), *map(rows.column, kept)],
-                    names=["doc_id", "n_tokens", "ids_sha256", "decoded", *kept])
+                     pa.array(texts, pa.binary())],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded"])
 
-    return encoded.mapInArrow(run, ", ".join(["doc_id long, n_tokens long, ids_sha256 string, decoded binary",
-                                              *(f"{name} array<int>" for name in kept)]))
+    return encoded.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
 
 
 def load_ranks(folder: str | None = None) -> dict[bytes, int]:

@@ -25,9 +25,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mise.llm.blocks import text_blocks, utf8
+from mise.llm.rows import without
 
 EDITS = 10  # per cent of the item's length
 LEAST_WORDS, LEAST_BYTES = 5, 24  # either is enough
@@ -267,8 +267,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    leaked = find_leaks(docs, items).select(F.col("doc_id").alias("_leaked"))
-    return docs.join(leaked, docs["doc_id"] == F.col("_leaked"), "left_anti")
+    return without(docs, lambda rows: find_leaks(rows, items).select("doc_id"))
 
 
 def leaks_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,7 @@ Both sides of a lookup are reduced to distinct digests before they are shuffled,
 number of tables follows the number of rows, so a text that fills a third of the corpus
 costs no more than any other and each task holds a few thousand digests.
 
-Null and empty texts are one group.  Rows that share an id, or have none, stay or go
-together; a row without an id never wins over one that has an id.  An empty table gives an
+Null and empty texts are one group.  A row without an id never wins over one that has an id.  An empty table gives an
 empty result.
 """
 
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm.blocks import mix
+from mise.llm.rows import without
 from mise.sources.store import checkpointed
 
 KEYS_PER_TABLE = 4096
@@ -161,9 +161,9 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger id repeats."""
-    dropped = exact_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
+    """``docs`` with one row of each distinct text: the one with the largest id, and any one of
+    several rows that share that id or have none."""
+    return without(docs, lambda rows: exact_groups(rows).where(~F.col("kept")).select("doc_id"), missing_first=True)
 
 
 def exact_groups_job(spark: SparkSession, root: str) -> DataFrame:

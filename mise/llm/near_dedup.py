@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from mise.llm.blocks import mix, text_blocks, utf8
 from mise.llm.components import components
+from mise.llm.rows import without
 from mise.llm.shingles import shingle_sets
 from mise.sources.store import checkpointed
 
@@ -212,9 +213,9 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates."""
-    dropped = near_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """``docs`` with one document of each group of near duplicates.  Rows that share an id or
+    have none are documents of their own."""
+    return without(docs, lambda rows: near_groups(rows).where(~F.col("kept")).select("doc_id"))
 
 
 def near_groups_job(spark: SparkSession, root: str) -> DataFrame:

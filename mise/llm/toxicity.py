@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm.blocks import text_blocks
+from mise.llm.rows import without
 
 SAMPLE = 6000
 THRESHOLD = 0.3
@@ -290,5 +291,5 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that a model fitted on ``labels`` calls toxic."""
-    toxic = score(docs, fit_on_labels(docs, labels)).where("predicted = 1").select(F.col("doc_id").alias("_toxic"))
-    return docs.join(toxic, docs["doc_id"] == F.col("_toxic"), "left_anti")
+    model = fit_on_labels(docs, labels)
+    return without(docs, lambda rows: score(rows, model).where("predicted = 1").select("doc_id"))

@@ -93,4 +93,14 @@ def test_empty_tables_and_repeated_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_groups(empty).count() == near_groups(empty).count() == 0
     twice = spark.createDataFrame([(3, "a b c d e f", None, None, None)] * 2, SCHEMA)
-    assert drop_exact_copies(twice).count() == drop_near_copies(twice).count() == 2
+    assert drop_exact_copies(twice).count() == drop_near_copies(twice).count() == 1
+
+
+def test_rows_with_shared_or_missing_ids_are_judged_by_their_own_text(spark):
+    first, second, third = "one two three four five six", "seven eight nine ten eleven", "a b c d e f g h"
+    rows = [(1, first), (1, second), (5, first), (None, third), (None, second), (None, third), (1, third)]
+    docs = spark.createDataFrame([(i, t, None, "x", 1) for i, t in rows], SCHEMA)
+    exact = sorted(((r.doc_id, r.text) for r in drop_exact_copies(docs).collect()), key=str)
+    assert exact == sorted([(5, first), (1, second), (1, third)], key=str)
+    near = sorted(((r.doc_id, r.text) for r in drop_near_copies(docs).collect()), key=str)
+    assert near == sorted([(1, first), (1, second), (1, third)], key=str)
