@@ -39,9 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, with the byte at which each token ends, and the SHA-256 of
     the text that the ids decode to."""
-    ranks = byte_bpe.load_ranks()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks, keep_ids=True)
-    return decoded.selectExpr("doc_id", "ids", "ends", "sha2(decoded, 256) as decoded_sha256")
+    return byte_bpe.encode(docs, byte_bpe.load_ranks(), check=True)
 
 
 STAGES = [
