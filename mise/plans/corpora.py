@@ -104,26 +104,24 @@ def segmented_descriptions(recipes: DataFrame, lexicon: DataFrame) -> DataFrame:
 def write_corpora(corpora: dict[str, DataFrame], target: str) -> dict[str, str]:
     """One text folder per corpus, one space-joined line per recipe (overwriting).
 
-    The recipe id leads each line, separated by a tab, so sentences read back stay
-    keyed by recipe rather than by position.
+    The recipe id is the first piece of each line, so sentences read back stay keyed by
+    recipe rather than by position.
     """
     paths = {}
     for name, df in corpora.items():
         path = f"{target}/{name}"
-        (df.select(F.concat_ws("\t", F.col("recipe_id").cast("string"),
-                               F.array_join("tokens", " ")).alias("value"))
+        (df.select(F.concat_ws(" ", F.col("recipe_id").cast("string"), "tokens").alias("value"))
          .write.mode("overwrite").text(path))
         paths[name] = path
     return paths
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Sentences back from a corpus folder: tokens split on spaces, empties dropped."""
-    lines = spark.read.text(path)
-    rid = F.substring_index("value", "\t", 1).cast("bigint")
-    body = F.substring_index("value", "\t", -1)
-    return lines.select(rid.alias("recipe_id"),
-                        F.filter(F.split(body, " "), lambda t: t != "").alias("tokens"))
+    """Sentences back from a corpus folder: pieces split on spaces, empties dropped; the first
+    is the recipe id."""
+    pieces = F.filter(F.split("value", " "), lambda t: t != "")
+    return spark.read.text(path).select(F.get(pieces, F.lit(0)).cast("bigint").alias("recipe_id"),
+                                        F.slice(pieces, 2, 1 << 30).alias("tokens"))
 
 
 # Jobs ---------------------------------------------------------------------------
