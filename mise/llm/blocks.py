@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
+PRIME = (1 << 31) - 1
+BASES = (1_103_515_245, 1_812_433_253)
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -41,8 +43,41 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+class StringHashes:
+    """64-bit hashes of any strings of a block of bytes, from running sums over the block.
+
+    Each joins two polynomials in the bytes modulo a prime.  (Modulo a power of two, some long
+    strings that differ in half of their bytes would share a hash, whatever the base.)
+    """
+
+    _powers: dict[int, np.ndarray] = {}
+
+    def __init__(self, data: np.ndarray):
+        self._sums = []
+        for letters, base in zip(_LETTERS, BASES, strict=True):
+            total = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(letters[data] * self._power(base, len(data)) % PRIME, out=total[1:])
+            self._sums.append((total, self._power(pow(base, -1, PRIME), len(data) + 1)))
+
+    @classmethod
+    def _power(cls, base: int, n: int) -> np.ndarray:
+        """The first ``n`` powers of ``base``, kept for the next block."""
+        known = cls._powers.get(base, np.ones(1, np.uint64))
+        while len(known) < n:
+            known = np.concatenate([known, known * np.uint64(pow(base, len(known), PRIME)) % PRIME])
+        cls._powers[base] = known
+        return known[:n]
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        high, low = ((total[ends] - total[starts]) % PRIME * inverse[starts] % PRIME for total, inverse in self._sums)
+        return mix(high << np.uint64(32) | low)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers (multiply and xor-shift), element by element."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
+
+
+_LETTERS = mix(np.arange(1, 513, dtype=np.uint64)).reshape(2, 256) % PRIME

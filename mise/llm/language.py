@@ -14,12 +14,12 @@ are the values of ``lang`` in the training rows; without any, every text gets ``
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ SAMPLE = 400
 UNITS, STRETCH, TOGETHER = 8, 96, 2048
 STEPS, BATCH, WINDOW, RATE = 500, 128, 48, 0.02
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 class Network(NamedTuple):

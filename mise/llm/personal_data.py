@@ -35,23 +35,33 @@ def _valid_phone(match: Column) -> Column:
 
 def _valid_account(match: Column) -> Column:
     """The number that an account's letters and digits spell, country and check digits
-    last, leaves 1 when divided by 97."""
+    last, leaves 1 when divided by 97.  The pattern has checked its length."""
     plain = F.replace(match, F.lit(" "), F.lit(""))
     letters = F.split(F.concat(F.substr(plain, F.lit(5)), F.substring(plain, 1, 4)), "")
     rest = F.aggregate(F.filter(letters, lambda c: c != ""), F.lit(0), lambda r, c: F.when(
         c.between("0", "9"), (r * 10 + F.ascii(c) - 48) % 97).otherwise((r * 100 + F.ascii(c) - 55) % 97))
-    return F.length(plain).between(15, 34) & (rest == 1)
+    return rest == 1
 
 
 _NAME = "[A-Za-z0-9._%+-]"
 
+# Length of an international bank account number by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH CR HR LI LV", 22: "BG BH DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                    for length, countries in ACCOUNT_LENGTHS.items())
+
 RULES = [
     Rule("email", rf"(?:\G|(?<!{_NAME})){_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True),
          "e-?mail|mail|contact|write"),
     Rule("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _valid_ip, "ip|host|server|address"),
     Rule("card", r"[0-9](?:[\x20-]?[0-9]){12,}+", _valid_card, "card|credit|visa|payment"),
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _valid_phone, "phone|tel|call|mobile|fax"),
-    Rule("account", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _valid_account,
+    Rule("account", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])", _valid_account,
          "iban|account|bank"),
 ]
 BASE = ["email", "ip", "card", "phone"]

@@ -26,14 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.llm.blocks import mix, text_blocks, utf8
-from mise.llm.shingles import cached_powers
+from mise.llm.blocks import StringHashes, text_blocks, utf8
 from mise.sources.store import checkpointed
 
 LENGTH, PIECE = 400, 32
 PIECES = LENGTH - PIECE + 1
 SHARD_BYTES, HOT = 1 << 20, 20_000
-_BYTE = mix(np.arange(1001, 1257, dtype=np.uint64))
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -48,24 +46,12 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return best(right[:n], left[width - 1:width - 1 + n])
 
 
-class Hashes:
-    """Hashes of any strings of a block of bytes, from one running sum."""
-
-    def __init__(self, data: np.ndarray):
-        powers, self.inverses = cached_powers(len(data) + 1)
-        self.total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE[data] * powers[:-1], out=self.total[1:])
-
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.total[ends] - self.total[starts]) * self.inverses[starts])
-
-
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_blocks(batches):
         data, offsets = utf8(texts)
         if len(data) < LENGTH:
             continue
-        hashes = Hashes(data)
+        hashes = StringHashes(data)
         places = np.arange(len(data) - PIECE + 1)
         pieces = hashes.of(places, places + PIECE)
         keys = _sliding(pieces, PIECES, np.minimum)
@@ -153,7 +139,7 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, start, key, content in zip(*(batch.column(c).to_pylist() for c in ("row", "start", "key", "bytes")),
                                             strict=True):
             places = np.arange(len(content) - LENGTH + 1)
-            found = Hashes(np.frombuffer(content, np.uint8)).of(places, places + LENGTH)
+            found = StringHashes(np.frombuffer(content, np.uint8)).of(places, places + LENGTH)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(places), row)), pa.array((places + start).astype(np.int32)),
                  pa.array(np.full(len(places), key)), pa.array(found.view(np.int64))],

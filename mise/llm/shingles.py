@@ -7,39 +7,19 @@ from __future__ import annotations
 
 import numpy as np
 
-from mise.llm.blocks import mix
+from mise.llm.blocks import StringHashes, mix
 
 SHINGLE_WORDS = 5
 
 _BASE = np.uint64(0x5851F42D4C957F2D)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_LETTER = mix(np.arange(1, 257, dtype=np.uint64))
-_LETTER[65:91] = _LETTER[97:123]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    if n:
-        out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-_CACHE = [_powers(_BASE, 1), _powers(_INVERSE, 1)]
-
-
-def cached_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_CACHE[0]) < n:
-        _CACHE[:] = [_powers(_BASE, n), _powers(_INVERSE, n)]
-    return _CACHE[0][:n], _CACHE[1][:n]
-
-
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of every word, and the index of each text's first word (with
-    the number of words last).
-
-    A word's hash is a polynomial in its bytes, taken from one running sum over the block.
-    """
+    the number of words last)."""
     inside = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -47,10 +27,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     after = np.concatenate([inside[1:], [False]]) if len(data) else inside
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    powers, inverses = cached_powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[data] * powers[:-1], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverses[starts])
+    hashes = StringHashes(_LOWER[data]).of(starts, ends)
     return starts, ends, hashes, np.searchsorted(starts, offsets)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOUND = "array<struct<start:int,end:int,score:double>>"
+BLOCK = 500  # matches
 
 
 class Rule(NamedTuple):
@@ -35,6 +36,11 @@ def find_spans(docs: DataFrame, rules: Sequence[Rule], near: int = 40) -> DataFr
     return hits.select(*keys, *[_positions(r, near).alias(r.kind) for r in rules])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out only once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _positions(rule: Rule, near: int) -> Column:
     matches, none = F.col(f"_{rule.kind}"), F.array().cast(FOUND)
 
@@ -42,16 +48,28 @@ def _positions(rule: Rule, near: int) -> Column:
         match = piece["match"]
         start = done["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(match), F.lit(0))
-        score = F.lit(0.6)
+        score, tail = F.lit(0.6), done["tail"]
         if rule.context:
-            before = F.substring("text", F.greatest(start - near, F.lit(0)) + 1, F.least(start, F.lit(near)))
+            before = F.substring(F.concat(tail, piece["gap"]), -near, near)
             score = F.when(before.rlike(rf"(?i)\b(?:{rule.context})\b"), 0.9).otherwise(0.6)
+            tail = F.substring(F.concat(tail, piece["gap"], F.coalesce(match, F.lit(""))), -near, near)
         found = F.array(F.struct(start.alias("start"), end.alias("end"), score.alias("score"))).cast(FOUND)
-        return F.struct(end.alias("at"), F.when(match.isNotNull() & rule.valid(match), F.concat(done["found"], found))
+        return F.struct(end.alias("at"), tail.alias("tail"),
+                        F.when(match.isNotNull() & rule.valid(match), F.concat(done["found"], found))
                         .otherwise(done["found"]).alias("found"))
 
+    def block(done: Column, pieces: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), done["tail"].alias("tail"), none.alias("found"))
+        return _once(F.aggregate(pieces, start, step), lambda part: F.struct(
+            part["at"].alias("at"), part["tail"].alias("tail"),
+            F.concat(done["found"], F.array(part["found"])).alias("found")))
+
+    # Adding to a list copies it, so spans are listed by block and the blocks joined at the end.
     pieces = F.arrays_zip(F.split("text", rule.pattern, -1).alias("gap"), matches.alias("match"))
-    whole = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
+    blocks = _once(pieces, lambda p: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(p) - 1) / BLOCK).cast("int")), lambda k: F.slice(p, k * BLOCK + 1, BLOCK)))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(f"array<{FOUND}>").alias("found"))
+    whole = F.aggregate(blocks, start, block, lambda done: F.flatten(done["found"]))
     return F.when(F.size(matches) == 0, none).otherwise(whole)
 
 

@@ -104,3 +104,11 @@ def test_rows_with_shared_or_missing_ids_are_judged_by_their_own_text(spark):
     assert exact == sorted([(5, first), (1, second), (1, third)], key=str)
     near = sorted(((r.doc_id, r.text) for r in drop_near_copies(docs).collect()), key=str)
     assert near == sorted([(1, first), (1, second), (1, third)], key=str)
+
+
+def test_words_that_differ_only_in_pattern_have_their_own_hashes(spark):
+    """Made-up words in which two letters alternate by the parity of the place's binary digits."""
+    word = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    got = near_groups(spark.createDataFrame([(1, word, None, None, 1), (2, other, None, None, 1)], SCHEMA))
+    assert sorted(r.component_id for r in got.collect()) == [1, 2]

@@ -35,9 +35,9 @@ def test_odd_rows(spark, tiny_root):
     languages, net = fit(docs, sample=20)
     schema = "doc_id long, text string, score string"
     odd = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "12 !?", "x"), (3, "the and " * 20_000, None),
-                                 (None, "a", None)], schema)
+                                 (None, "a", None), (4, "½ ² ①", None)], schema)
     got = identify(odd, languages, net).collect()
-    assert [r.lang_pred == "und" for r in got] == [True, True, True, False, False]
+    assert [r.lang_pred == "und" for r in got] == [True, True, True, False, False, True]
     assert all(0 <= r.score <= 1 for r in got)
     assert identify(odd.limit(0), languages, net).count() == 0
     assert {r.lang_pred for r in identify(odd, *fit(docs.limit(0))).collect()} == {"und"}
