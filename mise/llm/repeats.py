@@ -1,14 +1,15 @@
 """Remove every byte that lies in a 400-byte string which also starts somewhere else.
 
-1. Each 400-byte window of a text gets a key: the smallest hash of its 32-byte pieces.
+1. Each 400-byte window of a text gets a key: the smallest hash of its 100-byte pieces.
    Equal windows have equal keys, and a key lasts for a run of windows (a segment), so a
-   text has about one segment per 185 bytes.
+   text has about one segment per 150 bytes.
 2. Segments with equal bytes are repeats as a whole; they are found by grouping hashes.
 3. Other segments that share a key may share some of their windows.  One copy of each goes to
-   a shard of about a megabyte.  There a Burrows-Wheeler transform is built and reduced to
-   its runs.  The common length with the neighbouring suffixes is measured only at the ends
-   of runs; between them it falls by one from byte to byte, so one pass over the text gives
-   every position's longest match elsewhere.  Positions with 400 bytes or more are repeats.
+   a shard of about 64 kilobytes, which is sorted within the processor's cache.  There a
+   Burrows-Wheeler transform is built and reduced to its runs.  The common length with the
+   neighbouring suffixes is measured only at the ends of runs; between them it falls by one
+   from byte to byte, so one pass over the text gives every position's longest match
+   elsewhere.  Positions with 400 bytes or more are repeats.
 4. A key with more than ``HOT`` different segments (a popular passage in many surroundings)
    would fill a shard, so its windows are hashed and counted across all tasks.
 
@@ -29,9 +30,9 @@ from pyspark.sql import functions as F
 from mise.llm.blocks import StringHashes, text_blocks, utf8
 from mise.sources.store import checkpointed
 
-LENGTH, PIECE = 400, 32
+LENGTH, PIECE = 400, 100
 PIECES = LENGTH - PIECE + 1
-SHARD_BYTES, HOT = 1 << 20, 20_000
+SHARD_BYTES, HOT = 1 << 16, 1000
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
