@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 1_812_433_253)
 

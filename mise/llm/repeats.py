@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.llm.blocks import StringHashes, text_blocks, utf8
+from mise.llm.blocks import BLOCK_BYTES, StringHashes, text_blocks, utf8
 from mise.sources.store import checkpointed
 
 LENGTH, PIECE = 400, 100
@@ -48,7 +48,7 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 
 
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in text_blocks(batches):
+    for rows, texts in text_blocks(batches, max_bytes=BLOCK_BYTES // 4):
         data, offsets = utf8(texts)
         if len(data) < LENGTH:
             continue
