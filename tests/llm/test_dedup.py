@@ -10,8 +10,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mise.llm.exact_dedup import (build_catalogue, drop_exact_copies, exact_groups, find_slots, look_up,
-                                  perfect_hash, text_digests)
+from mise.llm import exact_dedup
+from mise.llm.exact_dedup import (drop_exact_copies, empty_catalogue, exact_groups, extend, find_slots, look_up,
+                                  perfect_hash, register, text_digests)
 from mise.llm.near_dedup import drop_near_copies, near_groups
 
 SCHEMA = "doc_id long, text string, lang string, kept string, digest int"
@@ -63,11 +64,30 @@ def test_perfect_hash_gives_each_digest_its_own_slot():
 def test_unknown_texts_group_among_themselves(spark):
     known = text_digests(spark.createDataFrame([(1, "a"), (5, "a"), (2, "b")], "doc_id long, text string"))
     new = text_digests(spark.createDataFrame([(7, "a"), (8, "c"), (9, "c"), (None, "d")], "doc_id long, text string"))
-    got = look_up(new, *build_catalogue(known)).collect()
+    got = look_up(new, extend(empty_catalogue(spark), known)).collect()
     assert sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.known) for r in got) == [
         ("7", "5", 2, True), ("8", "9", 2, False), ("9", "9", 2, False), ("None", "None", 1, False)]
 
 
+def test_deliveries_extend_a_stored_catalogue(spark, scratch, monkeypatch):
+    """Made-up deliveries that repeat earlier texts, bring larger ids and outgrow the tables."""
+    monkeypatch.setattr(exact_dedup, "KEYS_PER_TABLE", 16)
+    rng = random.Random(3)
+    schema, everything = "doc_id long, text string", []
+    for number, (size, texts) in enumerate([(40, 30), (5, 30), (0, 1), (300, 200), (60, 220)]):
+        rows = [(rng.randrange(10**6), f"text {rng.randrange(texts)}") for _ in range(size)] + [(None, None)] * (number == 1)
+        everything += rows
+        catalogue = register(spark.createDataFrame(rows, schema), scratch, f"day {number}")
+        again = register(spark.createDataFrame(rows, schema), scratch, f"day {number}")
+        assert again.inputFiles() == catalogue.inputFiles()
+        groups: dict[str, list] = {}
+        for i, text in everything:
+            groups.setdefault(text or "", []).append(i)
+        got = exact_groups(spark.createDataFrame(everything, schema), catalogue).collect()
+        assert sorted((str(r.doc_id), str(r.keep_id), r.group_size) for r in got) == sorted(
+            (str(i), str(max((x for x in ids if x is not None), default=None)), len(ids)) for ids in groups.values() for i in ids)
+
+
 def _shingles(text: str | None) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if len(words) < 5:
