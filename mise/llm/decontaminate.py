@@ -12,9 +12,10 @@ white space to single spaces).  Every such passage is found, wherever its edits
    around it has at most one edit and its group of four or six at most three or five.
 3. The exact edit distance between the item and the surroundings decides.
 
-Items of fewer than five words and fewer than 24 bytes, null ones included, are too short to
-tell a leak from chance and match nothing.  The bytes count for writing without spaces: 24 are
-eight Chinese, Japanese or Thai characters.  Null and empty documents hold no item.  The items
+Items of fewer than five words and fewer than 24 bytes are too short to tell a leak from
+chance.  ``find_leaks`` leaves them out and no document is dropped for them;
+``find_short_items`` reports where their words stand unchanged.  The bytes count for writing
+without spaces: 24 are eight Chinese, Japanese or Thai characters.  Null items match nothing.  Null and empty documents hold no item.  The items
 are taken in blocks, each broadcast to one pass over the documents.
 """
 
@@ -24,7 +25,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mise.llm.blocks import text_blocks, utf8
 from mise.llm.rows import without
@@ -265,11 +267,41 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     return found
 
 
+def _words() -> Column:
+    """The runs of letters and digits of ``text``, in lower case."""
+    return F.filter(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), lambda word: word != "")
+
+
+def _runs_of_words(n: int) -> Column:
+    """Every ``n`` neighbouring words of the array ``words``, joined by a space."""
+    starts = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - n + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda start: F.array_join(F.slice("words", start, n), " "))
+
+
+def find_short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_id, item_id, edits (0) and item_length for each item too short for ``find_leaks``
+    whose words stand in a document, one after the other and whole."""
+    plain = F.btrim(F.regexp_replace("text", r"[ \t-\r]+", " "))
+    short = (items.where((F.octet_length(plain) < LEAST_BYTES) & (F.size(F.split(plain, " ")) < LEAST_WORDS))
+             .select("item_id", F.octet_length(plain).alias("item_length"), _words().alias("words"))
+             .where(F.size("words") > 0)
+             .select("item_id", "item_length", F.size("words").alias("n"), F.array_join("words", " ").alias("run")))
+    counts = [row.n for row in short.select("n").distinct().collect()]  # at most 12: an item has under 24 bytes
+    if not counts:
+        return docs.sparkSession.createDataFrame([], FOUND)
+    runs = docs.select("doc_id", _words().alias("words")).select(
+        "doc_id", F.explode(F.array_distinct(F.flatten(F.array(*map(_runs_of_words, counts))))).alias("run"))
+    return runs.join(short, "run").select("doc_id", "item_id", F.lit(0).alias("edits"), "item_length")
+
+
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     return without(docs, lambda rows: find_leaks(rows, items).select("doc_id"))
 
 
 def leaks_job(spark: SparkSession, root: str) -> DataFrame:
-    """Items of the ``benchmark`` table found in the ``documents`` table."""
-    return find_leaks(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    """Items of the ``benchmark`` table found in the ``documents`` table; ``short`` marks those
+    that may stand there by chance."""
+    docs, items = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet")
+    return (find_leaks(docs, items).withColumn("short", F.lit(False))
+            .unionByName(find_short_items(docs, items).withColumn("short", F.lit(True))))

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from mise.llm.decontaminate import drop_leaks, edit_distance, find_leaks
+from mise.llm.decontaminate import drop_leaks, edit_distance, find_leaks, find_short_items
 
 
 def _brute_force(item: bytes, passage: bytes) -> int:
@@ -107,3 +107,17 @@ def test_items_without_spaces_are_found(spark):
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                        spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3)}
+
+
+def test_short_items_are_found_whole_and_drop_nothing(spark):
+    """Made-up short questions, some of which are only parts of a document's words."""
+    items = [(1, "Who won?"), (2, "pi"), (3, "最長的河是哪條"), (4, None), (5, "?!"), (6, ""), (7, "a b c d"),
+             (8, "this item has more than four words")]
+    docs = [(1, "So:\n WHO  won, then? Who won?"), (2, "a pie"), (3, "題：最長的河是哪條？"), (4, None), (5, ""), (6, "pi"),
+            (7, "z a b c d"), (8, "who has won"), (9, items[7][1]), (None, "a b c")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame(items, "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.edits) for r in find_short_items(docs, items).collect())
+    assert found == [(1, 1, 0), (3, 3, 0), (6, 2, 0), (7, 7, 0)]
+    assert drop_leaks(docs, items).count() == 9
+    assert find_short_items(docs.limit(0), items).count() == find_short_items(docs, items.limit(0)).count() == 0
