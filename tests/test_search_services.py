@@ -10,9 +10,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from mise.plans import fold_in
+from mise.plans import fold_in, text_search
 from mise.plans.bundles import bundles, ingredient_sets
 from mise.plans.corpora import canonical_recipes, clean_lexicon
 from mise.plans.corrections import meant_ingredients
@@ -113,3 +114,29 @@ def test_only_users_without_training_ratings_are_folded_in(spark):
     got = fold_in.fold_in(training, feedback).collect()
     assert {r.user_id for r in got} == {"new"} and [r["rank"] for r in got] == [1, 2, 3, 4, 5]
     assert fold_in.fold_in(training.limit(0), feedback).count() == 0
+
+
+def test_text_search_passes_on_only_the_best_of_each_block(spark, monkeypatch):
+    """Every search shares a word with every recipe, yet few of the pairs are kept for ranking."""
+    rows = [{"recipe_id": str(i), "recipe_name": "蒜香" + "濃湯" * (i % 9), "description": "麵包" * (i % 7)} for i in range(1, 301)]
+    lexicon = clean_lexicon(table(spark, "lexicon", [("dict", w) for w in ("蒜香", "濃湯", "麵包")]))
+    texts = spark.createDataFrame([("蒜香",), ("蒜香濃湯",), ("麵包蒜香",)], "text string")
+    ranked, whole = [], text_search.top_k
+    monkeypatch.setattr(text_search, "top_k", lambda rows, *more: ranked.append(rows.count()) or whole(rows, *more))
+    once = {tuple(r) for r in search(texts, canonical_recipes(recipe_docs(spark, rows)), lexicon).collect()}
+    assert ranked == [15] and len(once) == 15
+    monkeypatch.setattr(text_search, "RECIPES", 40)
+    monkeypatch.setattr(text_search, "SEARCHES", 2)
+    monkeypatch.setattr(text_search, "TERMS", 1)
+    small = search(texts, canonical_recipes(recipe_docs(spark, rows)), lexicon).collect()
+    assert {(*r[:4], round(r.score, 9)) for r in small} == {(*r[:4], round(r[4], 9)) for r in once}
+
+
+def test_rare_and_frequent_terms_add_up_alike():
+    rng = np.random.default_rng(5)
+    table_ = rng.random((90, 60)) * (rng.random((90, 60)) < np.linspace(0, 0.6, 60))
+    asked = [rng.choice(70, rng.integers(1, 9), replace=False) for _ in range(50)]
+    known = pd.DataFrame({"terms": [np.flatnonzero(row) for row in table_], "weights": [row[row > 0] for row in table_]})
+    wide = np.hstack([table_, np.zeros((90, 10))])
+    expected = np.array([[row[terms].sum() for row in wide] for terms in asked])
+    assert np.allclose(text_search.summed_weights(pd.Series(asked), known), expected, atol=1e-12)
