@@ -139,17 +139,17 @@ def mine_stop_words_job(spark: SparkSession, root: str) -> DataFrame:
 def corpus_statistics(corpora: DataFrame) -> DataFrame:
     """(corpus, documents, vocabulary, tokens) over (corpus, recipe_id, tokens) rows.
 
-    The distinct count runs as an aggregation on (corpus, token) first, so it is
-    spread over the vocabulary rather than over the four corpus names.
+    Texts are segmented once: each document counts as one null beside its tokens, and all
+    three figures come from the counts per corpus and token, which are spread over the
+    vocabulary rather than over the four corpus names.
     """
-    sizes = corpora.groupBy("corpus").agg(F.count("*").alias("documents"),
-                                          F.coalesce(F.sum(F.size("tokens")), F.lit(0))
-                                          .cast("bigint").alias("tokens"))
-    vocab = (corpora.select("corpus", F.explode("tokens").alias("token")).distinct()
-             .groupBy("corpus").agg(F.count("*").alias("vocabulary")))
-    return sizes.join(vocab, "corpus", "left").select(
-        "corpus", "documents", F.coalesce("vocabulary", F.lit(0)).cast("bigint").alias("vocabulary"),
-        "tokens")
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.coalesce("tokens", F.array().cast("array<string>")))
+    counts = (corpora.select("corpus", F.explode(marked).alias("token"))
+              .groupBy("corpus", "token").agg(F.count("*").alias("n")))
+    return counts.groupBy("corpus").agg(
+        F.sum(F.when(F.col("token").isNull(), F.col("n"))).alias("documents"),
+        F.count("token").alias("vocabulary"),
+        F.coalesce(F.sum(F.when(F.col("token").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("tokens"))
 
 
 def corpus_stats_job(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from mise.plans.keywords import term_counts, term_frequencies, tfidf, top_terms
+from mise.plans.keywords import corpus_statistics, term_counts, term_frequencies, tfidf, top_terms
 
 
 def docs(spark):
@@ -52,3 +52,18 @@ def test_corpus_statistics_equal_a_direct_count(spark, small_root):
     want = {n: (len(v), len({t for doc in v for t in doc}), sum(len(doc) for doc in v))
             for n, v in lists.items()}
     assert got == want
+
+
+def test_corpus_statistics_read_the_corpora_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    schema = "corpus string, recipe_id long, tokens array<string>"
+    rows = spark.createDataFrame([("a", 1, ["x", "y", "x"]), ("a", 2, []), ("b", 1, [])], schema)
+    got = corpus_statistics(rows.mapInPandas(count, schema)).collect()
+    assert sorted(map(tuple, got)) == [("a", 2, 2, 3), ("b", 1, 0, 0)]
+    assert seen.value == 3
