@@ -6,14 +6,23 @@ and explicit-feedback ALS is trained on all of it.  The model and the user index
 are saved (overwriting) so that scoring jobs can load them.  Recipe ids are
 validated to 32-bit integers when the logs are parsed, so they serve as item ids
 directly.
+
+The best recipes of a user are found among all.  A score is at most the product of the lengths of
+the user's and the recipe's factors.  So a first look at the recipes with the longest factors
+gives each user five scores to beat, and recipes too short to beat them are passed over.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mise.operators.block_pairs import block_pairs
 from mise.operators.ranking import top_k
 from mise.plans.chat import distinct_events
 from mise.plans.ratings import RATING_COLUMNS, latest, previous_day, read_rating_logs, user_index
@@ -23,6 +32,8 @@ from mise.sources.tables import read_table, table_path
 
 RANK, ITERATIONS, REG, SEED = 10, 20, 0.1, 42
 K = 5
+# Rows of a block, users scored at once, and recipes of the first look.
+BLOCK, USERS_AT_ONCE, FIRST_LOOK = 65536, 256, 4096
 HISTORY = "user_id string, recipe_id int, rating int, rated_at timestamp, log_day date"
 
 
@@ -96,6 +107,67 @@ def top_k_sorted(recs: DataFrame, k: int = K) -> DataFrame:
                     F.col("r.score").cast("float").alias("score")))
 
 
+def best_recipes(users: DataFrame, recipes: DataFrame, k: int = K, block: int = BLOCK) -> DataFrame:
+    """(user, rank, recipe_id, score): the k recipes with the highest products of factors.
+
+    ``users`` has a key column of any name and ``features``, ``recipes`` has ``recipe_id`` and
+    ``features``.  Ties go to the lower recipe id.
+    """
+    key, kind = users.columns[0], users.schema[0].dataType.simpleString()
+    recipes = checkpointed(recipes.select("recipe_id", "features", F.sqrt(F.aggregate(
+        "features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))).alias("length")))
+    longest = recipes.orderBy(F.desc("length"), F.asc("recipe_id")).limit(FIRST_LOOK).toPandas()
+    first = np.array(longest["features"].to_list(), np.float32).reshape(len(longest), -1)
+    reach = float(longest["length"].max()) if len(longest) else 0.0
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Adds ``floor``, which the k best scores reach, and the ``length`` that a recipe needs for it."""
+        for batch in batches:
+            for start in range(0, len(batch), USERS_AT_ONCE):
+                some = batch.iloc[start:start + USERS_AT_ONCE]
+                own = np.array(some["features"].to_list(), np.float32)
+                length = np.linalg.norm(own, axis=1).astype(float)
+                floor = np.full(len(some), -np.inf)
+                if len(first) >= k:
+                    # The margin covers the rounding of single precision.
+                    floor = np.partition(own @ first.T, len(first) - k, axis=1)[:, len(first) - k] - 1e-5 * length * reach
+                needed = np.divide(floor, length, out=np.zeros(len(some)), where=(floor > 0) & (length > 0))
+                yield some.assign(floor=floor, length=needed * (1 - 1e-6))
+
+    def score(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        asked, known = asked.sort_values("length"), known.sort_values("length", ascending=False)
+        a, b = (np.array(side["features"].to_list()) for side in (asked, known))
+        rough_a, rough_b = a.astype(np.float32), b.astype(np.float32)
+        floor, ids = asked["floor"].to_numpy(np.float32), known["recipe_id"].to_numpy()
+        long_enough = np.searchsorted(-known["length"].to_numpy(), -asked["length"].to_numpy(), "right")
+        found = []
+        for start in range(0, len(a), USERS_AT_ONCE):
+            some = slice(start, start + USERS_AT_ONCE)
+            rough = rough_a[some] @ rough_b[:long_enough[start]].T
+            row, col = np.divmod(np.flatnonzero(rough >= floor[some, None]), max(1, rough.shape[1]))
+            row += start
+            # Added up factor by factor, equal factors give equal scores in every block.
+            exact = sum(a[row, place] * b[col, place] for place in range(a.shape[1])).astype(np.float32)
+            order = np.lexsort((ids[col], -exact, row))
+            row, col, exact = row[order], col[order], exact[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            found.append(pd.DataFrame({key: asked[key].to_numpy()[row[best]], "recipe_id": ids[col[best]], "score": exact[best]}))
+        return pd.concat(found)
+
+    kinds = {f.name: f.dataType.simpleString() for f in users.schema}
+    looked = checkpointed(users.mapInPandas(look, f"{key} {kind}, features {kinds['features']}, floor double, length double"))
+    found = block_pairs(looked, recipes, (key, "recipe_id"), (block, block), score, f"{key} {kind}, recipe_id int, score float")
+    return top_k(found, [key], [F.desc("score"), F.asc("recipe_id")], k).select(
+        key, F.col("rank").cast("int").alias("rank"), "recipe_id", "score")
+
+
+def recommend(model: ALSModel, users: DataFrame) -> DataFrame:
+    """``best_recipes`` of the model for ``users`` (user_index, ...), with the users' other columns."""
+    factors = model.userFactors.select(F.col("id").alias("user_index"), "features")
+    asked = factors.join(users.select("user_index"), "user_index", "left_semi")
+    return best_recipes(asked, model.itemFactors.select(F.col("id").alias("recipe_id"), "features")).join(users, "user_index")
+
+
 def _paths(spark: SparkSession, root: str) -> dict[str, str]:
     base = state_dir(spark, table_path(root, "rating_log"), "recommender")
     return {"history": f"{base}/history", "model": f"{base}/model", "index": f"{base}/user_index"}
@@ -163,9 +235,7 @@ def retrain_recommender_job(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_all_users_job(spark: SparkSession, root: str) -> DataFrame:
     model, index = saved_model(spark, root)
-    recs = top_k_sorted(settle_ties(model.recommendForAllUsers(K), model))
-    return recs.join(index, "user_index").select("user_id", "user_index", "rank", "recipe_id",
-                                                 "score")
+    return recommend(model, index).select("user_id", "user_index", "rank", "recipe_id", "score")
 
 
 def recommend_for_users_job(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +248,6 @@ def recommend_for_users_job(spark: SparkSession, root: str) -> DataFrame:
     return recs.join(subset, "user_index").select("user_id", "rank", "recipe_id", "score")
 
 
-
 def evaluate_recommender_job(spark: SparkSession, root: str) -> DataFrame:
     """Errors of the recommender on ratings held out of its training."""
     return evaluate(checkpointed(latest(read_rating_logs(spark, root, quarantine=False))))

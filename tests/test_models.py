@@ -176,3 +176,21 @@ def test_history_takes_only_new_log_days(spark, scratch):
     recommend.append_days(spark, path, ratings([1, 2, 3]))
     after = set(glob.glob(f"{path}/log_day=*/*.parquet"))
     assert before < after and spark.read.parquet(path).count() == 3
+
+
+def test_recommendations_equal_the_scores_of_all_recipes(spark, monkeypatch):
+    """Neither blocks nor passing over recipes with short factors loses one of the best."""
+    rng = np.random.default_rng(8)
+    users = rng.normal(0.4, 1, (60, 10)).astype(np.float32)
+    recipes = (rng.normal(0.4, 1, (300, 10)) * rng.random((300, 1))).astype(np.float32)
+    users[7], recipes[200:220] = 0, recipes[3]
+    monkeypatch.setattr(recommend, "FIRST_LOOK", 12)
+    monkeypatch.setattr(recommend, "USERS_AT_ONCE", 9)
+    got = recommend.best_recipes(
+        spark.createDataFrame([(u, v.tolist()) for u, v in enumerate(users)], "user_index int, features array<float>"),
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(recipes)], "recipe_id int, features array<float>"), 5, 70)
+    expected = []
+    for u, own in enumerate(users):
+        scores = sum(own[k] * recipes[:, k] for k in range(10))
+        expected += [(u, n, i) for n, i in enumerate(sorted(range(300), key=lambda i: (-scores[i], i))[:5], 1)]
+    assert sorted((r.user_index, r["rank"], r.recipe_id) for r in got.collect()) == expected
