@@ -242,10 +242,7 @@ def recommend_for_users_job(spark: SparkSession, root: str) -> DataFrame:
     model, index = saved_model(spark, root)
     users = (distinct_events(read_table(spark, root, "chat_events"), "postback")
              .select("user_id").distinct())
-    subset = index.join(users, "user_id")
-    recs = top_k_sorted(settle_ties(
-        model.recommendForUserSubset(subset.select("user_index"), K), model))
-    return recs.join(subset, "user_index").select("user_id", "rank", "recipe_id", "score")
+    return recommend(model, index.join(users, "user_id")).select("user_id", "rank", "recipe_id", "score")
 
 
 def evaluate_recommender_job(spark: SparkSession, root: str) -> DataFrame:
