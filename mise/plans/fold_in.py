@@ -3,9 +3,6 @@
 The model's recipe factors stay as they are.  A new user's factors are those that fit their own
 ratings best, a small least-squares problem.  What it needs of a user's ratings are sums, which
 Spark adds up before it shuffles them, so a user with very many ratings costs no more than others.
-
-Scores come from blocks of users and blocks of recipes; each pair of blocks passes on its best
-five per user.
 """
 
 from __future__ import annotations
@@ -17,15 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.operators.ranking import top_k
+from mise.plans import recommend
 from mise.plans.chat import decode_feedback, distinct_events
 from mise.plans.ratings import latest, read_rating_logs, user_index
-from mise.plans.recommend import K, RANK, REG, fit
+from mise.plans.recommend import BLOCK, K, RANK, REG, fit
 from mise.sources.store import checkpointed
 from mise.sources.tables import read_table
 
-BLOCK = 4096
-
 
 def new_user_factors(ratings: DataFrame, recipes: DataFrame) -> DataFrame:
     """(user_id, features): least-squares factors from ``ratings`` (user_id, recipe_id, rating)
@@ -51,33 +46,8 @@ def new_user_factors(ratings: DataFrame, recipes: DataFrame) -> DataFrame:
 
 
 def best_recipes(users: DataFrame, recipes: DataFrame, k: int = K) -> DataFrame:
-    """(user_id, rank, recipe_id, score): the k recipes with the highest products of factors."""
-    users = checkpointed(users)
-    parts = {name: max(1, -(-rows.count() // BLOCK)) for name, rows in (("user_part", users), ("recipe_part", recipes))}
-
-    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        return rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(parts[own]))).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1)).cast("array<bigint>")))
-
-    def score(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or known.empty:
-            return pd.DataFrame({"user_id": [], "recipe_id": [], "score": []})
-        known = known.sort_values("recipe_id")
-        a, b = (np.array(side["features"].tolist(), float) for side in (asked, known))
-        # einsum adds in one order, so equal factors give equal scores in every block.
-        scores = np.einsum("ik,jk->ij", a, b, optimize=False).astype(np.float32)
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        return pd.DataFrame({"user_id": np.repeat(asked["user_id"].to_numpy(), order.shape[1]),
-                             "recipe_id": known["recipe_id"].to_numpy()[order].ravel(),
-                             "score": np.take_along_axis(scores, order, 1).ravel()})
-
-    keys = ["user_part", "recipe_part"]
-    found = (dealt(users, "user_id", *keys).groupBy(*keys)
-             .cogroup(dealt(recipes, "recipe_id", *reversed(keys)).groupBy(*keys))
-             .applyInPandas(score, "user_id string, recipe_id int, score float"))
-    return top_k(found, ["user_id"], [F.desc("score"), F.asc("recipe_id")], k).select(
-        "user_id", F.col("rank").cast("int").alias("rank"), "recipe_id", "score")
+    """(user_id, rank, recipe_id, score): chosen as for the users whom the recommender knows."""
+    return recommend.best_recipes(users, recipes, k, BLOCK)
 
 
 def fold_in(training: DataFrame, feedback: DataFrame) -> DataFrame:
