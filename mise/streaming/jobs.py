@@ -15,7 +15,7 @@ redeliveries and late arrivals are accepted however late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -23,8 +23,8 @@ from mise.operators.ranking import latest_by
 from mise.plans.attribution import COLUMNS, searches_before
 from mise.plans.catalog import recipe_facts, recipe_ingredient
 from mise.plans.chat import decode_feedback
-from mise.plans.matching import (MATCH_COLUMNS, K, candidate_index,
-                                 coded_names, name_candidates, rank_from_index, user_styles)
+from mise.plans.matching import (MATCH_COLUMNS, K, best_from_index, candidate_index,
+                                 coded_names, name_candidates, user_styles)
 from mise.plans.ratings import RATING_COLUMNS, parse_logs
 from mise.plans.visits import merge_visits, single_events
 from mise.sources.store import checkpointed, folder_exists
@@ -137,26 +137,50 @@ def static_matcher(codes: DataFrame, docs: DataFrame, profiles: DataFrame
     return index, styles, facts
 
 
+def card_images(index: DataFrame, facts: DataFrame) -> DataFrame:
+    """(ingredient, shown): sub-category and image of each recipe in an ingredient's index row."""
+    cards = facts.select("recipe_id", F.struct(F.get(F.col("subcategories"), 0).alias("subcategory"),
+                                               F.col("img_url").alias("image")).alias("card"))
+    listed = F.concat(F.col("top"), F.flatten(F.map_values("by_style")))
+    return (index.select("ingredient", F.explode(F.array_distinct(F.transform(listed, lambda c: c["recipe_id"]))).alias("recipe_id"))
+            .join(cards, "recipe_id").groupBy("ingredient")
+            .agg(F.map_from_entries(F.collect_list(F.struct("recipe_id", "card"))).alias("shown")))
+
+
 def match_stream(events: DataFrame, codes: DataFrame, docs: DataFrame, profiles: DataFrame,
                  results: str, topic: str, checkpoint: str) -> None:
     """Rank five recipes per arriving search; write rows and a result message per batch."""
     index, styles, facts = static_matcher(codes, docs, profiles)
-    cards = facts.select("recipe_id", F.col("img_url").alias("image"),
-                         F.get(F.col("subcategories"), 0).alias("subcategory"))
+    pictured = checkpointed(index.join(card_images(index, facts), "ingredient"))
     found = searches(events, codes, coded_only=True).select(
         "event_id", "user_id", F.col("text").alias("ingredient"))
 
+    def item(card: Column, place: Column) -> Column:
+        shown = F.col("shown")[card["recipe_id"]]
+        return F.struct((place + 1).cast("int").alias("rank"), card["recipe_id"].alias("recipe_id"),
+                        card["recipe_name"].alias("recipe_name"), shown["subcategory"].alias("subcategory"),
+                        shown["image"].alias("image"))
+
+    def row(card: Column, place: Column) -> Column:
+        return F.struct((place + 1).cast("int").alias("rank"), card["recipe_id"].alias("recipe_id"),
+                        card["recipe_name"].alias("recipe_name"), (~card["not_preferred"]).alias("preferred"),
+                        card["total"].alias("total"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_from_index(batch.join(styles, "user_id", "left"), index, K)
-        ranked = checkpointed(ranked.select(*MATCH_COLUMNS))
-        overwrite_batch(ranked, results, batch_id)
-        item = F.struct("rank", "recipe_id", "recipe_name", "subcategory", "image")
-        message = (ranked.join(cards, "recipe_id", "left")
-                   .groupBy("event_id", "user_id")
-                   .agg(F.array_sort(F.collect_list(item)).alias("items"))
-                   .select(F.to_json(F.struct("event_id", "user_id")).alias("key"),
-                           F.to_json("items").alias("value")))
-        overwrite_batch(message, topic, batch_id, fmt="json")
+        # The answer depends on the ingredient and the user's styles only, so it is worked out once
+        # for each such pair, rows and message alike, and searches are joined to it.
+        asked = checkpointed(batch.join(styles, "user_id", "left").withColumn(
+            "styles", F.coalesce("styles", F.array().cast("array<string>"))))
+        best = checkpointed(best_from_index(asked.select("ingredient", "styles").distinct(), pictured, K)
+                            .select("ingredient", "styles", "shown", "best"))
+        answers = checkpointed(best.where(F.size("best") > 0).select(
+            "ingredient", "styles", F.transform("best", row).alias("rows"),
+            F.to_json(F.transform("best", item)).alias("value")))
+        answered = asked.join(answers, ["ingredient", "styles"])
+        overwrite_batch(answered.select("event_id", "user_id", "ingredient", F.inline("rows")).select(*MATCH_COLUMNS),
+                        results, batch_id)
+        overwrite_batch(answered.select(F.to_json(F.struct("event_id", "user_id")).alias("key"), "value"),
+                        topic, batch_id, fmt="json")
 
     run(found.writeStream.foreachBatch(write), checkpoint)
 
