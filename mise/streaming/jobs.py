@@ -80,8 +80,14 @@ def to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
 
 
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch to ``path/batch_id=<id>``, replacing a replayed batch."""
-    df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
+    """Write one micro-batch to ``path/batch_id=<id>``, replacing a replayed batch.
+
+    JSON repeats its field names and most of its values in every row, so it is compressed.
+    """
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "json":
+        writer = writer.option("compression", "gzip")
+    writer.save(f"{path}/batch_id={batch_id}")
 
 
 # Chat events ----------------------------------------------------------------------

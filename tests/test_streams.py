@@ -106,3 +106,11 @@ def test_streams_go_on_when_another_table_is_replaced(spark, tiny_root, scratch,
         os.utime(f"{root}/{table}.parquet", (1, 1))  # as if another file had taken its place
     after = ids()
     assert len(before) > 0 and len(after) == 2 * len(before) and set(before) < set(after)
+
+
+def test_result_messages_take_little_space(spark, scratch):
+    rows = spark.range(5000).selectExpr("cast(id as string) as key", "repeat('recipe', 20) as value").coalesce(1)
+    jobs.overwrite_batch(rows, f"{scratch}/topic", 0, fmt="json")
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{scratch}/topic")
+    assert stored.selectExpr("sum(length)").first()[0] < 5000 * 120 / 4
+    assert spark_rows(spark.read.schema("key string, value string").json(f"{scratch}/topic").select("key", "value")) == spark_rows(rows)
