@@ -1,8 +1,9 @@
 """Skip-gram word vectors per corpus and nearest-neighbour words.
 
-Vectors are trained with MLlib's ``Word2Vec`` (20 dimensions, window 3, minimum
-count 10, 100 epochs, fixed seed) on the corpora as written and read back, and
-one model per corpus is saved under its name.
+Vectors are trained by skip-gram (20 dimensions, window 3, minimum count 10, 100 epochs, fixed
+seed) on the corpora as written and read back, and one MLlib ``Word2VecModel`` per corpus is saved
+under its name.  Training goes through counted pairs of words, so that its time hardly follows the
+length of a corpus.
 
 Neighbour search keeps the vectors as a table.  Blocks of query words meet blocks of
 vectors, each pair of blocks is scored by one NumPy matrix product, and the best of all
@@ -19,11 +20,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mise.operators import skip_gram
 from mise.operators.ranking import top_k
 from mise.plans.chat import distinct_events
 from mise.plans.corpora import CORPORA, written_corpora
@@ -33,8 +35,8 @@ from mise.sources.tables import read_table, table_path
 
 DIM, WINDOW, MIN_COUNT, EPOCHS, SEED = 20, 3, 10, 100, 1
 NEIGHBOURS = 10
-# Parts of a corpus that are trained side by side and averaged after each epoch.  The vectors
-# depend on it, so it is one setting for every corpus and cluster.
+# At most so many parts of a corpus are trained side by side and added up after each epoch.  The
+# order of adding shows in the last digits, so it is one setting for every cluster.
 PARTITIONS = 10
 BLOCK_WORDS = 2000
 # Random projections, and words in a bucket of each on average.  Even among a million evenly
@@ -47,15 +49,30 @@ def word2vec(partitions: int = PARTITIONS) -> Word2Vec:
                     seed=SEED, numPartitions=partitions, inputCol="tokens", outputCol="vector")
 
 
+def save_model(vectors: DataFrame, path: str) -> None:
+    """Save (word, vector) rows as a ``Word2VecModel`` (overwriting).
+
+    MLlib makes such models only by a fit.  A fit on one word, repeated, writes the model's
+    description; the table of vectors beside it is then replaced by the given one.
+    """
+    estimator = word2vec()
+    word = vectors.sparkSession.createDataFrame([(["-"] * MIN_COUNT,)], "tokens array<string>")
+    model = estimator.fit(word, {estimator.maxIter: 1})
+    model.copy({model.maxIter: EPOCHS}).write().overwrite().save(path)
+    vectors.select("word", "vector").write.mode("overwrite").parquet(f"{path}/data")
+
+
 def train_corpus(sentences: DataFrame, model_path: str) -> DataFrame:
     """Fit, save (overwriting) and return (word, count, vector) for one corpus."""
-    model = word2vec().fit(sentences.select("tokens"))
-    model.write().overwrite().save(model_path)
-    counts = (sentences.select(F.explode("tokens").alias("word"))
-              .groupBy("word").agg(F.count("*").alias("count")))
-    vectors = model.getVectors().select(
-        "word", vector_to_array(F.col("vector"), "float32").alias("vector"))
-    return vectors.join(counts, "word").select("word", "count", "vector")
+    counts = (sentences.select(F.explode("tokens").alias("word")).where("word is not null")
+              .groupBy("word").agg(F.count("*").alias("count")).where(F.col("count") >= MIN_COUNT)
+              .orderBy(F.desc("count"), "word").toArrow())
+    words = dict(zip(*(column.to_pylist() for column in counts.columns), strict=True))
+    trained = skip_gram.train(sentences, words, DIM, WINDOW, EPOCHS, SEED, PARTITIONS)
+    vectors = sentences.sparkSession.createDataFrame(
+        counts.append_column("vector", pa.array(list(trained), pa.list_(pa.float32()))))
+    save_model(vectors, model_path)
+    return vectors
 
 
 def train_all(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
+from mise.operators import skip_gram
 from mise.plans import clusters, embeddings, recommend
 from mise.plans.keywords import sample_exact
 
@@ -129,6 +130,47 @@ def test_training_is_divided_alike_at_every_size(spark, scratch, monkeypatch):
     assert parts == {embeddings.PARTITIONS}
 
 
+def test_counted_pairs_equal_brute_force(spark):
+    """Rare words leave the sentences first; nearer words weigh more; repeated text adds up."""
+    rng = random.Random(4)
+    sentences = [[rng.choice("abcdex") for _ in range(rng.randrange(9))] for _ in range(50)] * 3 + [None, []]
+    words, expected = list("abcde"), {}
+    for sentence in sentences:
+        kept = [words.index(w) for w in sentence or [] if w in words]
+        for i, a in enumerate(kept):
+            for j in range(max(0, i - 3), min(len(kept), i + 4)):
+                if i != j:
+                    expected[a, kept[j]] = expected.get((a, kept[j]), 0) + (4 - abs(i - j)) / 3
+    table = spark.createDataFrame([(s,) for s in sentences], "tokens array<string>")
+    got = {(r.near, r.word): r.weight for r in skip_gram.count_pairs(table, words, 3).collect()}
+    assert got == pytest.approx(expected)
+
+
+def test_an_epoch_does_not_grow_with_repeated_text(spark):
+    """An epoch goes through different pairs of words, however often they occur."""
+    text = spark.createDataFrame([("番茄 蛋 起司 雞肉 番茄 蛋".split(),)], "tokens array<string>")
+    paths = skip_gram.huffman_paths([2, 2, 1, 1])
+    sizes = {sum(len(r.block) for r in skip_gram._cells(skip_gram.count_pairs(
+        text.crossJoin(spark.range(times)), ["番茄", "蛋", "起司", "雞肉"], 3), paths, 2).collect()) for times in (1, 3000)}
+    assert len(sizes) == 1 and sizes.pop() > 0
+
+
+def test_word_vectors_learn_and_are_saved(spark, scratch):
+    """Words used alike get like vectors; a second run gives the same ones, as does the model."""
+    rng = random.Random(6)
+    groups = ["abcd", "efgh"]
+    corpus = spark.createDataFrame([(i, [rng.choice(groups[i % 2]) for _ in range(8)]) for i in range(200)],
+                                   "recipe_id long, tokens array<string>")
+    one, two = ({r.word: r.vector for r in embeddings.train_corpus(corpus, f"{scratch}/twice").collect()} for _ in range(2))
+    saved = Word2VecModel.load(f"{scratch}/twice")
+    assert one == two == {r.word: r.vector.toArray().tolist() for r in saved.getVectors().collect()}
+    assert (saved.getMaxIter(), saved.getMinCount(), saved.getVectorSize()) == (100, 10, 20)
+    unit = {w: np.array(v) / np.linalg.norm(v) for w, v in one.items()}
+    for group, other in (groups, groups[::-1]):
+        for w in group:
+            assert min(unit[w] @ unit[x] for x in group) > max(unit[w] @ unit[x] for x in other)
+
+
 def test_exact_sample(spark):
     rows = spark.createDataFrame([(i, ["k"]) for i in range(500)], "recipe_id long, keywords array<string>")
     a = [r.recipe_id for r in sample_exact(rows, 120, 1).collect()]
