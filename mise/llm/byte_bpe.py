@@ -24,16 +24,18 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from mise.llm.blocks import text_blocks
+from mise.llm.blocks import text_blocks, utf8
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 300_000
+# Pieces of similar size, in bytes, are merged side by side; longer ones one at a time.
+WIDTHS = [0, 8, 12, 16, 32, 64]
+NO_RANK = np.iinfo(np.int32).max
 
 # Classes of code points.
 SYMBOL, LETTER, NUMBER, SPACE, OTHER_SPACE = range(5)
@@ -71,6 +73,25 @@ def _transitions() -> tuple[np.ndarray, np.ndarray]:
 AFTER, STARTS = _transitions()
 
 
+def _products() -> tuple[np.ndarray, np.ndarray]:
+    """All functions that symbols can compose to, numbered from 0 (which changes nothing): the
+    number of each one followed by a symbol, at 16 * function + symbol, and its state after each
+    state before, at 8 * function + state."""
+    functions = {tuple(range(8)): 0}
+    followed = []
+    for function in (found := list(functions)):
+        for symbol in range(16):
+            product = tuple(AFTER[symbol, list(function)].tolist())
+            if product not in functions:
+                functions[product] = len(functions)
+                found.append(product)
+            followed.append(functions[product])
+    return np.array(followed, np.int32), np.array(found, np.uint8).ravel()
+
+
+FOLLOWED, APPLIED = _products()
+
+
 @cache
 def code_point_classes() -> np.ndarray:
     """Class of every code point."""
@@ -86,41 +107,43 @@ def code_point_classes() -> np.ndarray:
 
 def _symbols(points: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Symbol of each code point; ``first`` marks where texts begin."""
-    n = len(points)
-    classes = code_point_classes()[points]
-    one, two = np.zeros(n, np.uint32), np.zeros(n, np.uint32)
-    one[:-1] = np.where(first[1:], 0, points[1:])
-    two[:-2] = np.where(first[1:-1] | first[2:], 0, points[2:])
-    symbols = classes.astype(np.int64)  # symbols, letters and numbers keep their class
-    quote = points == ord("'")
-    symbols[quote & np.isin(one, [ord(c) for c in "stmd"])] = S_SHORT
-    for a, b in ("re", "ve", "ll"):
-        symbols[quote & (one == ord(a)) & (two == ord(b))] = S_LONG
-    space = classes >= SPACE
-    more = np.ones(n, bool)
+    symbols = code_point_classes()[points]  # symbols, letters and numbers keep their class
+    space = symbols >= SPACE
+    more = np.ones(len(points), bool)
     more[:-1] = first[1:] | space[1:]
-    symbols[space] = np.where(more, S_MORE, np.where(classes == SPACE, S_LEAD, S_LAST))[space]
-    return symbols + FRESH * first
+    at = np.flatnonzero(space)
+    symbols[at] = np.where(more[at], S_MORE, np.where(symbols[at] == SPACE, S_LEAD, S_LAST))
+    quotes = np.flatnonzero(points == ord("'"))
+    one, two = np.zeros(len(quotes), np.uint32), np.zeros(len(quotes), np.uint32)
+    for ahead, follower in ((1, one), (2, two)):
+        inside = np.searchsorted(quotes, len(points) - ahead)
+        follower[:inside] = points[quotes[:inside] + ahead]
+        for near in range(1, ahead + 1):
+            follower[:inside][first[quotes[:inside] + near]] = 0
+    symbols[quotes[np.isin(one, [ord(c) for c in "stmd"])]] = S_SHORT
+    for a, b in ("re", "ve", "ll"):
+        symbols[quotes[(one == ord(a)) & (two == ord(b))]] = S_LONG
+    symbols[first] += FRESH
+    return symbols
 
 
 def piece_starts(points: np.ndarray, first: np.ndarray, stretch: int = 512) -> np.ndarray:
     """Positions at which a piece starts."""
     symbols = _symbols(points, first)
     n = len(symbols)
-    table = np.full((-(-n // stretch), stretch), S_SYMBOL, np.int64)
+    table = np.full((-(-n // stretch), stretch), S_SYMBOL, np.uint8)
     table.ravel()[:n] = symbols
     steps = np.ascontiguousarray(table.T)
-    whole = np.tile(np.arange(8), (len(table), 1))
-    for column in steps:
-        whole = AFTER[column[:, None], whole]
-    state = np.zeros(len(table), np.int64)
-    for k in range(1, len(table)):
-        state[k] = whole[k - 1, state[k - 1]]
-    before = np.empty_like(steps)
+    whole = np.zeros(len(table), np.int32)
+    before = np.empty(steps.shape, np.uint8)  # functions from a stretch's first state; there are few
     for k, column in enumerate(steps):
-        before[k] = state
-        state = AFTER[column, state]
-    return np.flatnonzero(STARTS[symbols, before.T.ravel()[:n]])
+        before[k] = whole
+        whole = FOLLOWED[whole * 16 + column]
+    state = np.zeros(len(table), np.int32)
+    for k in range(1, len(table)):
+        state[k] = APPLIED[whole[k - 1] * 8 + state[k - 1]]
+    states = APPLIED[before * np.int32(8) + state]
+    return np.flatnonzero(STARTS.ravel()[steps * np.int16(8) + states].T.ravel()[:n])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -155,67 +178,143 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple(tokens)
 
 
+class Merger:
+    """Merges many short pieces side by side, each by the same steps as ``merge``."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        found = [(ranks[token[:cut]] << 32 | ranks[token[cut:]], rank) for token, rank in ranks.items()
+                 for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
+        pairs = np.array([*sorted(found), (np.iinfo(np.int64).max, NO_RANK)], np.int64)
+        self.pairs, self.merged = pairs[:, 0].copy(), pairs[:, 1].astype(np.int32)
+        self.bytes = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
+        self.byte_pairs = self._rank(np.repeat(self.bytes, 256), np.tile(self.bytes, 256))
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each two neighbours joined; NO_RANK if they are no token or one is missing."""
+        keys = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, keys)
+        return np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.merged[at], NO_RANK)
+
+    def merge(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the pieces of ``data``, end to end, and how many each has."""
+        # One row per piece, with an empty place at both ends.
+        width = int(sizes.max()) + 2
+        places = np.arange(width - 1)
+        inside = places < sizes[:, None]
+        letters = data[np.where(inside, starts[:, None] + places, 0)]
+        tokens = np.full((len(sizes), width), -1, np.int32)
+        tokens[:, 1:][inside] = self.bytes[letters[inside]]
+        rank = np.full((len(sizes), width), NO_RANK, np.int32)
+        rank[:, 1:-1] = np.where(inside[:, 1:], self.byte_pairs[letters[:, :-1] * np.int32(256) + letters[:, 1:]], NO_RANK)
+        after = np.tile(np.arange(1, width + 1, dtype=np.int32), (len(sizes), 1))
+        before = after - 2
+        flat, ranks, after, before = tokens.ravel(), rank.ravel(), after.ravel(), before.ravel()
+        rows = np.arange(len(sizes))
+        while len(rows):
+            best = rank[rows].argmin(axis=1)
+            base = rows * width
+            a = base + best
+            found = ranks[a]
+            some = found < NO_RANK
+            rows, base, a, found = rows[some], base[some], a[some], found[some]
+            b = base + after[a]
+            c, p = base + after[b], base + before[a]
+            flat[a], flat[b], ranks[b] = found, -1, NO_RANK
+            after[a], before[c] = c - base, a - base
+            ranks[a], ranks[p] = self._rank(found, flat[c]), self._rank(flat[p], found)
+        return flat[flat >= 0], (tokens >= 0).sum(axis=1)
+
+
 class Encoder:
-    """Encodes blocks of texts and remembers the tokens of recent pieces."""
+    """Encodes blocks of texts; each different piece of a block is merged once."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def _tokens(self, piece: str) -> tuple[int, ...]:
-        tokens = self.known.get(piece)
-        if tokens is None:
-            if len(self.known) >= CACHED_PIECES:
-                self.known.clear()
-            tokens = merge(piece.encode(), self.ranks)
-            if len(piece) <= 64:
-                self.known[piece] = tokens
-        return tokens
+        self.ranks, self.merger = ranks, Merger(ranks)
+        self.known, self.known_ids = pa.array(list(ranks), pa.large_binary()), np.array(list(ranks.values()), np.int32)
+
+    def _merge_all(self, pieces: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of different pieces: all of them, and the place of each piece's first and their number."""
+        data, offsets = utf8(pieces)
+        starts, sizes = offsets[:-1], np.diff(offsets)
+        whole = pc.index_in(pieces, value_set=self.known).fill_null(-1).to_numpy()
+        first, count = np.zeros(len(pieces), np.int64), np.ones(len(pieces), np.int64)
+        tokens, total = [], 0
+
+        def add(rows: np.ndarray, found: np.ndarray, counts: np.ndarray) -> None:
+            nonlocal total
+            first[rows], count[rows] = total + np.cumsum(counts) - counts, counts
+            tokens.append(found)
+            total += len(found)
+
+        rows = np.flatnonzero(whole >= 0)
+        add(rows, self.known_ids[whole[rows]], np.ones(len(rows), np.int64))
+        for least, most in zip(WIDTHS[:-1], WIDTHS[1:], strict=True):
+            rows = np.flatnonzero((whole < 0) & (sizes > least) & (sizes <= most))
+            if len(rows):
+                add(rows, *self.merger.merge(data, starts[rows], sizes[rows]))
+        for row in np.flatnonzero((whole < 0) & (sizes > WIDTHS[-1])):
+            found = merge(pieces[int(row)].as_py(), self.ranks)
+            add(np.array([row]), np.array(found, np.int32), np.array([len(found)]))
+        return np.concatenate(tokens), first, count
+
+    def encode_block(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and where each text's ids start (with their number last)."""
+        data, offsets = utf8(texts)
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
+        letters = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each code point
+        first = np.zeros(len(data), bool)
+        first[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = letters[piece_starts(np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32), first[letters])]
+        pieces = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
+        pieces = pieces.dictionary_encode()
+        tokens, place, count = self._merge_all(pieces.dictionary)
+        piece = pieces.indices.to_numpy()
+        counts = count[piece]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = tokens[np.repeat(place[piece] - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, ends[np.searchsorted(starts, offsets)]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        whole = "".join(texts)
-        if not whole:
-            return [[] for _ in texts]
-        sizes = np.array([len(t) for t in texts])
-        ends = np.cumsum(sizes)
-        first = np.zeros(len(whole), bool)
-        first[(ends - sizes)[sizes > 0]] = True
-        starts = piece_starts(np.frombuffer(whole.encode("utf-32-le"), np.uint32), first)
-        pieces = np.searchsorted(starts, np.concatenate([[0], ends]))
-        cuts = [*starts.tolist(), len(whole)]
-        tokens = [self._tokens(whole[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        return [list(chain.from_iterable(tokens[a:b])) for a, b in zip(pieces[:-1], pieces[1:], strict=True)]
-
-
-def _lists(values: list[list[int]]) -> pa.ListArray:
-    bounds = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-    flat = np.fromiter(chain.from_iterable(values), np.int32, int(bounds[-1]))
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
+        ids, bounds = self.encode_block(pa.array(texts, pa.large_string()))
+        return [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def _spelled(ids: np.ndarray, words: pa.LargeBinaryArray) -> tuple[memoryview, np.ndarray]:
+    """The words of all ids end to end, and the offset at which each one starts (with the total
+    length last)."""
+    data, offsets = utf8(words.take(pa.array(ids)))
+    return memoryview(data), offsets
+
+
+def _by_rank(ranks: dict[bytes, int]) -> pa.LargeBinaryArray:
+    """The token of each rank."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.large_binary())
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], check: bool = False) -> DataFrame:
     """doc_id, ids and ends for every row: its token ids, and the byte at which each token
     ends, so that any range of tokens can be decoded or traced to its place.  With ``check`` the
     ids are decoded again in the same pass, and decoded_sha256 is the digest of the result."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((Encoder(ranks), _by_rank(ranks)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
-        sizes = np.zeros(max(shared.value.values()) + 1, np.int64)
-        for token, rank in shared.value.items():
-            sizes[rank] = len(token)
-        spelled = {rank: token for token, rank in shared.value.items()} if check else {}
+        encoder, tokens = shared.value
         for rows, texts in text_blocks(batches):
-            found = encoder.encode(texts.to_pylist())
-            ids, digests = _lists(found), []
-            if check:
-                digests = [pa.array([hashlib.sha256(b"".join(map(spelled.__getitem__, some))).hexdigest() for some in found])]
-            bounds, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
-            total = np.concatenate([[0], np.cumsum(sizes[flat])])
-            ends = total[1:] - np.repeat(total[bounds[:-1]], np.diff(bounds))
+            ids, bounds = encoder.encode_block(texts)
+            decoded, offsets = _spelled(ids, tokens)
+            cuts = offsets[bounds]
+            digests = [pa.array([hashlib.sha256(decoded[a:b]).hexdigest() for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
+                                pa.string())] if check else []
+            ends = offsets[1:] - np.repeat(cuts[:-1], np.diff(bounds))
+            places = pa.array(bounds.astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), ids,
-                 pa.ListArray.from_arrays(ids.offsets, pa.array(ends.astype(np.int32))), *digests],
+                [rows.column("doc_id"), pa.ListArray.from_arrays(places, pa.array(ids)),
+                 pa.ListArray.from_arrays(places, pa.array(ends.astype(np.int32))), *digests],
                 names=["doc_id", "ids", "ends", "decoded_sha256"][:3 + check])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -225,23 +324,26 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], check: bool = False) -> Dat
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by spaces), decoded (bytes)
     for every row of ``encode``'s result.  Each text is checked against its offsets."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    shared = encoded.sparkSession.sparkContext.broadcast(_by_rank(ranks))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in shared.value.items()}
-        names = {rank: str(rank) for rank in tokens}
+        tokens = shared.value
+        names = pa.array([b"%d " % rank for rank in range(len(tokens))], pa.large_binary())
         for batch in batches:
             for start in range(0, len(batch), 256):
                 rows = batch.slice(start, 256)
-                counts, digests, texts = [], [], []
-                for ids, ends in zip(rows.column("ids"), rows.column("ends"), strict=True):
-                    found = ids.values.to_numpy().tolist()
-                    text = b"".join(map(tokens.__getitem__, found))
-                    if len(text) != (ends[-1].as_py() if found else 0):
-                        raise ValueError("token offsets do not match the decoded text")
-                    counts.append(len(found))
-                    digests.append(hashlib.sha256(" ".join(map(names.__getitem__, found)).encode()).hexdigest())
-                    texts.append(text)
+                ids, counts = rows.column("ids").flatten(), rows.column("ids").value_lengths().to_numpy()
+                bounds = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+                decoded, offsets = _spelled(ids, tokens)
+                listed, commas = _spelled(ids, names)
+                cuts, marks = offsets[bounds], commas[bounds]
+                some = counts > 0
+                ends = rows.column("ends").flatten().to_numpy()
+                if (ends[bounds[1:][some] - 1] != np.diff(cuts)[some]).any():
+                    raise ValueError("token offsets do not match the decoded text")
+                digests = [hashlib.sha256(listed[a:max(a, b - 1)]).hexdigest()
+                           for a, b in zip(marks[:-1], marks[1:], strict=True)]
+                texts = [bytes(decoded[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.string()),
                      pa.array(texts, pa.binary())],

@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import tiktoken
 
 import corpus_pipeline
-from mise.llm.byte_bpe import Encoder, decode, encode, load_ranks
+from mise.llm.byte_bpe import Encoder, Merger, decode, encode, load_ranks, merge
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -28,6 +29,21 @@ def test_encoder_equals_library():
     assert encoder.encode(texts) == [library.encode_ordinary(t) for t in texts]
 
 
+def test_pieces_merged_side_by_side_equal_pieces_merged_alone():
+    """Also with ranks that no training gives, where a longer token comes before its parts."""
+    rng = random.Random(5)
+    pieces = [bytes(rng.choice(b"abc") for _ in range(rng.randrange(1, 20))) for _ in range(2000)]
+    tokens = sorted({piece[:rng.randrange(2, 6)] for piece in pieces if len(piece) > 1} - {b"a", b"b", b"c"})
+    rng.shuffle(tokens)
+    ranks = {token: rank for rank, token in enumerate([b"a", b"b", b"c", *tokens])}
+    pieces = [piece for piece in pieces if piece not in ranks]
+    sizes = np.array([len(piece) for piece in pieces])
+    found, counts = Merger(ranks).merge(np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes, sizes)
+    alone = [merge(piece, ranks) for piece in pieces]
+    assert counts.tolist() == [len(some) for some in alone]
+    assert found.tolist() == [token for some in alone for token in some]
+
+
 def test_round_trip_over_documents(spark, tiny_root):
     ranks = load_ranks()
     library = _library(ranks)
