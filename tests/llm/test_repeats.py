@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -48,3 +49,19 @@ def test_removal_equals_brute_force(spark, tiny_root, hot):
         assert bytes(got[doc_id].kept) == bytes(np.frombuffer(text, np.uint8)[~gone])
         assert sum(b - a for a, b in got[doc_id].spans) == gone.sum() and got[doc_id].n_bytes == len(text)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_are_shuffled_once(spark):
+    """Cutting pieces out of the texts and removing repeats from them share one shuffle."""
+    rng = random.Random(4)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(600))
+    docs = spark.createDataFrame([(k, f"{k}" * 300 + passage + f"{k}" * 200) for k in range(20)], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = remove_repeats(docs)
+        assert len(found.collect()) == 20
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"ReusedExchange \[doc_id#\d+L?, text#\d+, row#\d+L?\]", plan)
