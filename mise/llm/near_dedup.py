@@ -13,8 +13,10 @@ of 0.75 or more; linked documents form groups and the smallest id of each group
 4. Survivors are confirmed on their full sets.
 
 Only membership of a group matters, so a band's classes are first compared with the
-smallest id among them.  A second pass looks for links between groups that share a band;
-pairs within a group are never listed.
+smallest id among them.  Where several groups still share a band, all others are then compared
+with typical classes of its largest group, which joins nearly all that belong together.  Both steps
+list a number of pairs in proportion to the classes.  A last pass looks for every link between
+the groups that are left; pairs within a group are never listed.
 
 Null, empty and blank texts have no shingles and are linked with nothing.  Rows that share
 an id count as one document.  An empty table gives an empty result.
@@ -40,6 +42,7 @@ from mise.sources.store import checkpointed
 SIMILARITY = 75  # per cent
 BANDS, BAND_HASHES, STEP, MISS = 40, 6, 24, 1e-6
 HASHES = BANDS * BAND_HASHES
+TYPICAL = 8  # classes that stand for a group when others are compared with it
 BROADCAST_IDS = 4_000_000  # 32 MB of ids; more are joined by a shuffle
 
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -159,20 +162,39 @@ def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "component", "shingles"])
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame, profiled: DataFrame) -> DataFrame:
-    """Pairs in different groups that may be linked, among classes that share a band with
-    another group.
+def _mixed_bands(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """(band, doc_id, component): the classes in the bands that several groups share."""
+    placed = shared.join(groups, shared["doc_id"] == groups["node"], "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select("band"))
+    return checkpointed(placed.join(mixed, "band", "left_semi"))
+
+
+def _pairs_with_largest(mixed: DataFrame) -> DataFrame:
+    """Each class of a band outside the band's largest group, with ``TYPICAL`` classes of that
+    group, the ones that meet the most others in their bands."""
+    met = mixed.join(mixed.groupBy("band").agg(F.count(F.lit(1)).alias("met")), "band")
+    members = checkpointed(met.groupBy("component", "doc_id").agg(F.sum("met").alias("met")))
+    typical = (members.groupBy("component", F.pmod(F.xxhash64("doc_id"), F.lit(TYPICAL)))
+               .agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("typical"))
+               .select(F.col("component").alias("largest"), "typical"))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    largest = (mixed.join(sizes, "component").groupBy("band")
+               .agg(F.max(F.struct("size", "component"))["component"].alias("largest")))
+    return (mixed.join(largest, "band").where("component <> largest").select("doc_id", "largest").distinct()
+            .join(typical, "largest").select(F.col("typical").alias("a"), F.col("doc_id").alias("b")))
+
+
+def _pairs_between_groups(mixed: DataFrame, profiled: DataFrame) -> DataFrame:
+    """Pairs in different groups that may be linked, among the classes of ``mixed`` bands.
 
     Each class lists its shingles from the rarest to the most common.  Linked classes
     share one among their first quarter, early enough that what follows in both lists can
     still make up the overlap they need.  Heavily edited copies of one popular text, which
     share only its common shingles, are therefore never paired.
     """
-    placed = shared.join(groups, shared["doc_id"] == groups["node"], "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("band"))
-    members = placed.join(mixed, "band", "left_semi").select("doc_id", "component").distinct()
+    members = mixed.select("doc_id", "component").distinct()
     listed = checkpointed(members.join(profiled, "doc_id").select("doc_id", "component", "shingles")
                           .mapInArrow(_listed, "doc_id long, component long, shingles array<long>"))
     rows = listed.select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
@@ -201,9 +223,10 @@ def near_groups(docs: DataFrame) -> DataFrame:
     links = confirmed_links(shared.where("hub <> doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
                             .distinct(), profiled)
     groups = components(links)
-    more = confirmed_links(_pairs_between_groups(shared, groups, profiled), profiled)
-    if not more.isEmpty():
-        groups = components(links.unionByName(more))
+    for pairs in (_pairs_with_largest, lambda mixed: _pairs_between_groups(mixed, profiled)):
+        more = confirmed_links(pairs(_mixed_bands(shared, groups)), profiled)
+        if not more.isEmpty():
+            groups = components(groups.toDF("a", "b").unionByName(more))
 
     placed = (heads.join(groups, heads["head"] == groups["node"], "left")
               .select("set_id", F.coalesce("component", "head").alias("component_id")))

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mise.llm import exact_dedup
+from mise.llm import exact_dedup, near_dedup
 from mise.llm.exact_dedup import (drop_exact_copies, empty_catalogue, exact_groups, extend, find_slots, look_up,
                                   perfect_hash, register, text_digests)
 from mise.llm.near_dedup import drop_near_copies, near_groups
@@ -109,6 +109,26 @@ def test_near_groups_equal_brute_force(spark, rows):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(group.values()))
 
 
+def test_pairs_of_a_large_group_follow_its_size(spark, monkeypatch):
+    """Made-up copies of one text, each with three words changed: only the text itself, which has
+    the largest id, is similar enough to link them."""
+    rng, text, n = random.Random(2), [f"w{k}" for k in range(150)], 300
+    rows = [(n, " ".join(text))]
+    for i in range(n):
+        changed = set(rng.sample(range(150), 3))
+        rows.append((i, " ".join(f"edit{i}" if k in changed else w for k, w in enumerate(text))))
+    listed, confirm = [], near_dedup.confirmed_links
+
+    def counted(pairs, profiled):
+        listed.append(pairs.count())
+        return confirm(pairs, profiled)
+
+    monkeypatch.setattr(near_dedup, "confirmed_links", counted)
+    got = near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sum(listed) < 20 * n
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_groups(empty).count() == near_groups(empty).count() == 0
